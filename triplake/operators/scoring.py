@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triplake.functions.columns import date_of, list_sum
+from triplake.session import ship_package
 
 
 class LinearFareModel:
@@ -54,6 +55,7 @@ def score_in_batches(
         T.StructField("predicted_fare", T.DoubleType(), True),
         T.StructField("residual", T.DoubleType(), True),
     ]
+    ship_package(trips.sparkSession)
     projected = trips.select(*input_columns)
     schema = T.StructType(list(projected.schema.fields) + output_fields)
     names = [f.name for f in schema.fields]

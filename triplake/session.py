@@ -65,3 +65,46 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     root = shared_root(spark)
     path = os.path.join(root, "triplake", f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable in executor Python workers.
+
+    Zips ``package_dir`` (default: this package) into the shared root and adds
+    it with ``addPyFile``, as ``spark-submit --py-files`` would.  Done once per
+    Spark application and package; jobs that run Python on executors call it
+    before they start.
+    """
+    import io
+    import zipfile
+
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    key = (spark.sparkContext.applicationId, package_dir)
+    if key in _SHIPPED:
+        return
+    base = os.path.dirname(package_dir)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, base))
+    target = os.path.join(fresh_dir(spark, "pyfiles"), os.path.basename(package_dir) + ".zip")
+    if "://" in target and not target.startswith("file:"):
+        from pyarrow import fs as pafs
+
+        filesystem, path = pafs.FileSystem.from_uri(target)
+        filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with filesystem.open_output_stream(path, compression=None) as out:
+            out.write(buffer.getvalue())
+    else:
+        local = target[len("file:"):] if target.startswith("file:") else target
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(local, "wb") as out:
+            out.write(buffer.getvalue())
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)
