@@ -35,6 +35,8 @@ CASES = [
     ("pending_periods", reports.pending, reports.PENDING_PERIODS_SQL),
     ("period_load_status", reports.period_load_status, reports.PERIOD_LOAD_STATUS_SQL),
     ("raw_file_headers", raw.raw_file_headers_report, raw.RAW_FILE_HEADERS_SQL),
+    ("trip_anomalies", reports.trip_anomalies, reports.TRIP_ANOMALIES_SQL),
+    ("repeated_trip_rows", reports.repeated_trip_rows, reports.REPEATED_TRIP_ROWS_SQL),
 ]
 
 

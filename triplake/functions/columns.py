@@ -10,22 +10,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Money and distances are summed as decimals so that a sum does not depend on
-# the order in which partitions are combined; six decimal places hold every
-# published value exactly.
-EXACT = T.DecimalType(28, 6)
+# Money and distances are summed as whole hundredths (cents, hundredths of a
+# mile) in 64-bit integers: the sum is exact, does not depend on the order in
+# which partitions are combined, and stays on Spark's fast integer path.
+# Published values carry two decimals; a finer value is rounded to the
+# nearest hundredth before summing.
+UNITS = 100
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_sum(c: str | Column) -> Column:
-    """Sum of a double column, computed exactly and returned as a double.
+def hundredths(c: str | Column) -> Column:
+    """A value in whole hundredths (nearest, halves up) as a long."""
+    return F.floor(_col(c).cast("double") * UNITS + 0.5)
 
-    Null when every value is null, like ``sum``.
-    """
-    return F.sum(_col(c).cast(EXACT)).cast("double")
+
+def exact_sum(c: str | Column) -> Column:
+    """Sum of a double column, computed exactly in hundredths and returned as
+    a double.  Null when every value is null, like ``sum``."""
+    return F.sum(hundredths(c)).cast("double") / float(UNITS)
 
 
 def exact_mean(c: str | Column) -> Column:
@@ -34,7 +39,7 @@ def exact_mean(c: str | Column) -> Column:
     Null when every value is null.
     """
     col = _col(c)
-    return F.try_divide(F.sum(col.cast(EXACT)).cast("double"), F.count(col).cast("double"))
+    return F.try_divide(F.sum(hundredths(col)).cast("double"), (F.count(col) * UNITS).cast("double"))
 
 
 def month_start(c: str | Column) -> Column:

@@ -80,3 +80,61 @@ def out_of_period_trips(feeds: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return late.groupBy("service_type", "source_file", "file_month", "pickup_month").agg(
         F.count(F.lit(1)).alias("trips")
     )
+
+
+def trip_anomalies(
+    feeds: dict[str, tuple[DataFrame, str, str]],
+    max_distance: float = 500.0,
+    first_year: int = 2019,
+    last_year: int = 2022,
+) -> DataFrame:
+    """Per service and source file, counts of implausible trips.
+
+    ``feeds`` maps a service name to ``(trips, pickup column, dropoff
+    column)``.  Counted: dropoff at or before pickup, trips longer than a
+    day, zero distance, distance above ``max_distance`` miles, refunds
+    (negative total) and pickups outside ``first_year``..``last_year``.
+    """
+    parts = [
+        df.select(
+            F.lit(service).alias("service_type"),
+            "source_file",
+            F.col(pickup).alias("pickup"),
+            F.col(dropoff).alias("dropoff"),
+            F.col("trip_distance").cast("double").alias("distance"),
+            F.col("total_amount").cast("double").alias("total"),
+        )
+        for service, (df, pickup, dropoff) in feeds.items()
+    ]
+    rows = reduce(DataFrame.unionByName, parts)
+    year = F.year("pickup")
+    return rows.groupBy("service_type", "source_file").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("dropoff") <= F.col("pickup")).cast("bigint").alias("dropoff_not_after_pickup"),
+        F.count_if(F.col("dropoff") > F.col("pickup") + F.expr("INTERVAL 1 DAY")).cast("bigint").alias("longer_than_a_day"),
+        F.count_if(F.col("distance") == 0).cast("bigint").alias("zero_distance"),
+        F.count_if(F.col("distance") > max_distance).cast("bigint").alias("long_distance"),
+        F.count_if(F.col("total") < 0).cast("bigint").alias("refunds"),
+        F.count_if((year < first_year) | (year > last_year)).cast("bigint").alias("outside_years"),
+    )
+
+
+def repeated_rows(feeds: dict[str, DataFrame], file_column: str = "source_file") -> DataFrame:
+    """Per service and file: rows that repeat another row of the same file
+    exactly, and how many distinct rows are repeated.
+
+    Rows are grouped on all their columns; partial aggregation collapses the
+    copies of a row on each task before the shuffle, so even a row repeated
+    millions of times moves as one partial count per task.
+    """
+    parts = []
+    for service, df in feeds.items():
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        parts.append(
+            copies.groupBy(file_column).agg(
+                F.sum("_copies").alias("trips"),
+                F.sum(F.when(F.col("_copies") > 1, F.col("_copies") - 1).otherwise(0)).cast("bigint").alias("repeated_rows"),
+                F.count_if(F.col("_copies") > 1).cast("bigint").alias("distinct_repeated"),
+            ).select(F.lit(service).alias("service_type"), F.col(file_column).alias("source_file"), "trips", "repeated_rows", "distinct_repeated")
+        )
+    return reduce(DataFrame.unionByName, parts)

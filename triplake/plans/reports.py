@@ -17,6 +17,7 @@ from triplake.operators import profile as profiles
 from triplake.operators.clean import drop_zero_passengers, fill_missing_passengers
 from triplake.operators.harmonize import common_columns_union, harmonized_trips
 from triplake.operators.ledger import load_status, pending_periods
+from triplake.schemas import GREEN, YELLOW
 from triplake.sources.tables import read_table
 
 
@@ -42,12 +43,16 @@ FROM green_trips
 """
 
 
+def _hundredths_sql(c: str) -> str:
+    return f"CAST(floor(CAST({c} AS DOUBLE) * 100 + 0.5) AS BIGINT)"
+
+
 def _exact_sum_sql(c: str) -> str:
-    return f"CAST(SUM(CAST({c} AS DECIMAL(28,6))) AS DOUBLE)"
+    return f"CAST(SUM({_hundredths_sql(c)}) AS DOUBLE) / 100.0"
 
 
 def _exact_mean_sql(c: str) -> str:
-    return f"CAST(SUM(CAST({c} AS DECIMAL(28,6))) AS DOUBLE) / CAST(COUNT({c}) AS DOUBLE)"
+    return f"CAST(SUM({_hundredths_sql(c)}) AS DOUBLE) / CAST(COUNT({c}) * 100 AS DOUBLE)"
 
 
 MONTHLY_REVENUE_SQL = f"""
@@ -284,13 +289,14 @@ YELLOW_NUMERIC_COLUMNS = [
 
 
 def _profile_sql_one(c: str) -> str:
-    x = f"CAST({c} AS DECIMAL(28,6))"
+    x = _hundredths_sql(c)
     n = f"COUNT({c})"
-    spread = f"CAST(CAST({n} AS DECIMAL(20,0)) * SUM({x} * {x}) - SUM({x}) * SUM({x}) AS DOUBLE)"
+    s1 = f"CAST(SUM({x}) AS DECIMAL(38,0))"
+    spread = f"CAST(CAST({n} AS DECIMAL(20,0)) * SUM(CAST({x} * {x} AS DECIMAL(38,0))) - {s1} * {s1} AS DOUBLE)"
     return f"""
 SELECT '{c}' AS column_name, {n} AS count,
-       CAST(SUM({x}) AS DOUBLE) / CAST({n} AS DOUBLE) AS mean,
-       CASE WHEN {n} >= 2 THEN sqrt(greatest({spread} / CAST({n} * ({n} - 1) AS DOUBLE), 0.0)) END AS std,
+       CAST(SUM({x}) AS DOUBLE) / CAST({n} * 100 AS DOUBLE) AS mean,
+       CASE WHEN {n} >= 2 THEN sqrt(greatest({spread} / CAST({n} * ({n} - 1) AS DOUBLE) / 10000.0, 0.0)) END AS std,
        CAST(MIN({c}) AS DOUBLE) AS min,
        quantile_cont(CAST({c} AS DOUBLE), 0.25) AS p25,
        quantile_cont(CAST({c} AS DOUBLE), 0.5) AS p50,
@@ -425,3 +431,49 @@ def pending(spark: SparkSession, tables_dir: str, now: dt.datetime = PENDING_NOW
 
 def period_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_status(read_table(spark, tables_dir, "load_ledger"))
+
+
+def trip_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.trip_anomalies(
+        {
+            "yellow": (read_table(spark, tables_dir, "yellow_trips"), "tpep_pickup_datetime", "tpep_dropoff_datetime"),
+            "green": (read_table(spark, tables_dir, "green_trips"), "lpep_pickup_datetime", "lpep_dropoff_datetime"),
+        }
+    )
+
+
+def repeated_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.repeated_rows(
+        {"yellow": read_table(spark, tables_dir, "yellow_trips"), "green": read_table(spark, tables_dir, "green_trips")}
+    )
+
+
+TRIP_ANOMALIES_SQL = """
+WITH t AS (
+  SELECT 'yellow' AS service_type, source_file, tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff,
+         trip_distance AS distance, total_amount AS total FROM yellow_trips
+  UNION ALL
+  SELECT 'green', source_file, lpep_pickup_datetime, lpep_dropoff_datetime, trip_distance, total_amount FROM green_trips)
+SELECT service_type, source_file, COUNT(*) AS trips,
+       COUNT(*) FILTER (WHERE dropoff <= pickup) AS dropoff_not_after_pickup,
+       COUNT(*) FILTER (WHERE dropoff > pickup + INTERVAL 1 DAY) AS longer_than_a_day,
+       COUNT(*) FILTER (WHERE distance = 0) AS zero_distance,
+       COUNT(*) FILTER (WHERE distance > 500.0) AS long_distance,
+       COUNT(*) FILTER (WHERE total < 0) AS refunds,
+       COUNT(*) FILTER (WHERE year(pickup) < 2019 OR year(pickup) > 2022) AS outside_years
+FROM t GROUP BY 1, 2
+"""
+
+REPEATED_TRIP_ROWS_SQL = """
+WITH y AS (SELECT source_file, COUNT(*) AS c FROM yellow_trips GROUP BY ALL_COLUMNS_Y),
+g AS (SELECT source_file, COUNT(*) AS c FROM green_trips GROUP BY ALL_COLUMNS_G)
+SELECT 'yellow' AS service_type, source_file, CAST(SUM(c) AS BIGINT) AS trips,
+       CAST(SUM(CASE WHEN c > 1 THEN c - 1 ELSE 0 END) AS BIGINT) AS repeated_rows,
+       COUNT(*) FILTER (WHERE c > 1) AS distinct_repeated
+FROM y GROUP BY source_file
+UNION ALL
+SELECT 'green', source_file, CAST(SUM(c) AS BIGINT),
+       CAST(SUM(CASE WHEN c > 1 THEN c - 1 ELSE 0 END) AS BIGINT),
+       COUNT(*) FILTER (WHERE c > 1)
+FROM g GROUP BY source_file
+""".replace("ALL_COLUMNS_Y", ", ".join(YELLOW.column_names)).replace("ALL_COLUMNS_G", ", ".join(GREEN.column_names))
