@@ -37,6 +37,7 @@ CASES = [
     ("raw_file_headers", raw.raw_file_headers_report, raw.RAW_FILE_HEADERS_SQL),
     ("trip_anomalies", reports.trip_anomalies, reports.TRIP_ANOMALIES_SQL),
     ("repeated_trip_rows", reports.repeated_trip_rows, reports.REPEATED_TRIP_ROWS_SQL),
+    ("monthly_revenue_sql", reports.monthly_revenue_sql, reports.MONTHLY_REVENUE_SQL),
 ]
 
 

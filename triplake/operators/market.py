@@ -84,3 +84,41 @@ def fhvhv_monthly_base_counts(fhvhv: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         F.count_if(F.col("SR_Flag") == 1).cast("bigint").alias("shared_requests"),
     )
+
+
+def zone_hour_supply_mix_joined(yellow: DataFrame, green: DataFrame, fhvhv: DataFrame) -> DataFrame:
+    """The same report as ``zone_hour_supply_mix``, built as a full outer
+    sort-merge join of the taxi and for-hire aggregates on (zone, hour).
+
+    Kept for comparison and for callers that already hold the two aggregates:
+    it shuffles both sides on the join keys, where the union form needs one
+    shuffle in total.  Null zones are matched null-safely.
+    """
+    taxi = reduce(
+        DataFrame.unionByName,
+        [
+            _tagged(yellow, "tpep_pickup_datetime", hour_start, "yellow"),
+            _tagged(green, "lpep_pickup_datetime", hour_start, "green"),
+        ],
+    ).groupBy("PULocationID", "bucket").agg(F.count(F.lit(1)).alias("taxi_trips"))
+    fhv = (
+        _tagged(fhvhv, "pickup_datetime", hour_start, "fhvhv")
+        .groupBy("PULocationID", "bucket")
+        .agg(F.count(F.lit(1)).alias("fhvhv_trips"))
+    )
+    t, f = taxi.alias("t"), fhv.hint("merge").alias("f")
+    joined = t.join(
+        f,
+        F.col("t.PULocationID").eqNullSafe(F.col("f.PULocationID")) & (F.col("t.bucket") == F.col("f.bucket")),
+        "full_outer",
+    )
+    counts = joined.select(
+        F.coalesce("t.PULocationID", "f.PULocationID").alias("PULocationID"),
+        F.coalesce("t.bucket", "f.bucket").alias("hour"),
+        F.coalesce("taxi_trips", F.lit(0)).cast("bigint").alias("taxi_trips"),
+        F.coalesce("fhvhv_trips", F.lit(0)).cast("bigint").alias("fhvhv_trips"),
+    )
+    return counts.withColumn(
+        "fhvhv_share",
+        F.col("fhvhv_trips").cast("double") / (F.col("taxi_trips") + F.col("fhvhv_trips")).cast("double"),
+    )

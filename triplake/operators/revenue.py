@@ -97,3 +97,32 @@ def hourly_zone_revenue(
             F.count(F.lit(1)).alias("number_records"),
         )
     )
+
+
+def _revenue_sql(view: str) -> str:
+    sums = ",\n       ".join(
+        f"CAST(SUM(floor(CAST({src} AS DOUBLE) * 100 + 0.5)) AS DOUBLE) / 100.0 AS {dst}" for src, dst in REVENUE_SUMS
+    )
+    means = ",\n       ".join(
+        f"try_divide(CAST(SUM(floor(CAST({src} AS DOUBLE) * 100 + 0.5)) AS DOUBLE), CAST(COUNT({src}) * 100 AS DOUBLE)) AS {dst}"
+        for src, dst in REVENUE_MEANS
+    )
+    return f"""
+SELECT PULocationID AS revenue_zone,
+       CAST(trunc(CAST(pickup_datetime AS DATE), 'MM') AS TIMESTAMP_NTZ) AS revenue_month,
+       service_type,
+       {sums},
+       {means}
+FROM {view}
+GROUP BY 1, 2, 3
+"""
+
+
+def monthly_revenue_sql(trips: DataFrame, view: str = "trips_data") -> DataFrame:
+    """The monthly revenue report written in Spark SQL over a session view.
+
+    Registers ``trips`` as the temporary view ``view`` and runs the report as
+    SQL text; Catalyst plans it exactly like the DataFrame version.
+    """
+    trips.createOrReplaceTempView(view)
+    return trips.sparkSession.sql(_revenue_sql(view))

@@ -83,3 +83,17 @@ def list_column_sum(segments: DataFrame) -> DataFrame:
         list_sum("list_column").alias("list_sum"),
         date_of("pickup_datetime").alias("pickup_date"),
     )
+
+
+def list_sum_udf():
+    """The list sum as an Arrow-optimised Python UDF with a declared return
+    type.  Prefer ``list_column_sum`` (built-in, JVM-side); this form is for
+    logic that no built-in expresses."""
+    from pyspark.sql.functions import udf
+
+    def total(values):
+        if values is None or any(v is None for v in values):
+            return None
+        return int(sum(values))
+
+    return udf(total, T.IntegerType(), useArrow=True)

@@ -50,12 +50,14 @@ def compact(spark: SparkSession, lake_root: str, target_root: str, max_files: in
 
     Rows are hashed over (period, spread key) with ``max_files`` spread
     values, so each period lands in at most ``max_files`` tasks and the
-    periods are rewritten in parallel.  The result goes to ``target_root``
-    with a ``_SUCCESS`` marker; rows are unchanged.
+    periods are rewritten in parallel.  The result goes to a new
+    ``target_root`` with a ``_SUCCESS`` marker; rows are unchanged.  The file
+    count bound is the point of compaction, so a very large period yields
+    large files; choose ``max_files`` from the largest period's size.
     """
     lake = spark.read.parquet(lake_root)
     partition_cols = [c for c in ("service_type", "year", "month") if c in lake.columns]
-    write_periods(lake, target_root, partition_cols, files_per_period=max_files)
+    write_periods(lake, target_root, partition_cols, files_per_period=max_files, replace_periods=False)
 
 
 def files_per_period(root: str) -> dict[str, int]:

@@ -477,3 +477,8 @@ SELECT 'green', source_file, CAST(SUM(c) AS BIGINT),
        COUNT(*) FILTER (WHERE c > 1)
 FROM g GROUP BY source_file
 """.replace("ALL_COLUMNS_Y", ", ".join(YELLOW.column_names)).replace("ALL_COLUMNS_G", ", ".join(GREEN.column_names))
+
+
+def monthly_revenue_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly revenue report through a temporary view and Spark SQL."""
+    return revenue.monthly_revenue_sql(_trips(spark, tables_dir))

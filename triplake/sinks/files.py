@@ -38,6 +38,7 @@ def write_periods(
     partition_cols: list[str] = LAKE_PARTITIONS,
     files_per_period: int | None = None,
     compression: str | None = None,
+    replace_periods: bool = True,
 ) -> None:
     """Write rows under their period folders, replacing only those periods.
 
@@ -46,7 +47,8 @@ def write_periods(
     replaces it instead of appending a second copy.  With
     ``files_per_period`` the rows of each period are spread over that many
     tasks (hash of the period plus a spread key), which bounds files per
-    period.
+    period.  With ``replace_periods=False`` the target must not exist yet;
+    that write leaves a ``_SUCCESS`` marker, which dynamic overwrites do not.
     """
     out = df
     if files_per_period is not None:
@@ -58,7 +60,11 @@ def write_periods(
             .repartition(*[F.col(c) for c in partition_cols], F.col("_spread"))
             .drop("_spread")
         )
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols)
+    if replace_periods:
+        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = out.write.mode("errorifexists")
+    writer = writer.partitionBy(*partition_cols)
     if compression:
         writer = writer.option("compression", compression)
     writer.parquet(root)
