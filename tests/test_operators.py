@@ -103,3 +103,23 @@ def test_filters_reach_the_scan(spark, data_root):
 def test_preview_is_a_top_k(spark, data_root):
     df = reports.trip_preview(spark, os.path.join(data_root, "sf0.001"), 5)
     assert "TakeOrderedAndProject" in _plan(df)
+
+
+def test_backfill_records_attempts_and_status(spark, data_root, tmp_root):
+    from triplake.plans.backfill import backfill_and_record
+
+    lines = read_table(spark, os.path.join(data_root, "sf0.001"), "raw_csv_lines")
+    root = os.path.join(tmp_root, "recorded")
+    first = dt.datetime(2022, 1, 1, 8)
+    backfill_and_record(lines, f"{root}/lake", f"{root}/q", f"{root}/ledger", f"{root}/status", first,
+                        services=["yellow", "green"], years=[2021], months=[7, 8])
+    backfill_and_record(lines, f"{root}/lake", f"{root}/q", f"{root}/ledger", f"{root}/status", first + dt.timedelta(hours=1),
+                        services=["green"], years=[2021], months=[8])
+    ledger = spark.read.parquet(f"{root}/ledger")
+    status = {(r.service_type, r.month): r for r in spark.read.parquet(f"{root}/status").collect()}
+    assert ledger.count() == 5
+    assert status[("green", 8)].status == "skipped" and status[("green", 8)].attempts == 2
+    assert status[("yellow", 7)].status == "success" and status[("yellow", 7)].attempts == 1
+    assert Counter(tuple(r) for r in spark.read.parquet(f"{root}/status").collect()) == Counter(
+        tuple(r) for r in load_status(ledger).collect()
+    )

@@ -100,3 +100,48 @@ def upsert_load_status(status: DataFrame, new_attempts: DataFrame) -> DataFrame:
         .select(*PERIOD, "latest.status", "latest.row_count", "latest.loaded_at", "attempts")
     )
     return untouched.select(*STATUS_COLUMNS).unionByName(merged.select(*STATUS_COLUMNS))
+
+
+ATTEMPT_COLUMNS = ["service_type", "year", "month", "status", "row_count", "loaded_at"]
+
+
+def attempts_from_outcomes(outcomes: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    """Ledger attempt rows from a loader's per-period outcomes.
+
+    ``outcomes`` has ``service_type, year, month, status`` with status
+    'loaded', 'missing' or 'failed' and a ``rows_loaded`` count.  Loaded
+    becomes 'success', missing becomes 'skipped' (row count 0), failed keeps
+    a null row count.
+    """
+    status = (
+        F.when(F.col("status") == "loaded", F.lit("success"))
+        .when(F.col("status") == "missing", F.lit("skipped"))
+        .otherwise(F.lit("failed"))
+    )
+    rows = F.when(F.col("status") == "loaded", F.col("rows_loaded")).when(F.col("status") == "missing", F.lit(0))
+    return outcomes.select(
+        "service_type",
+        F.col("year").cast("int"),
+        F.col("month").cast("int"),
+        status.alias("status"),
+        rows.cast("bigint").alias("row_count"),
+        F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+    )
+
+
+def record_attempts(spark, ledger_path: str, status_path: str, attempts: DataFrame) -> None:
+    """Append attempts to the ledger and upsert them into the status table.
+
+    The merged status is checkpointed before it replaces the table, so the
+    table can be rewritten from a plan that read it.
+    """
+    from pyspark.errors import AnalysisException
+
+    attempts = attempts.select(*ATTEMPT_COLUMNS).checkpoint(eager=True)
+    attempts.write.mode("append").parquet(ledger_path)
+    try:
+        current = spark.read.parquet(status_path).select(*STATUS_COLUMNS)
+        merged = upsert_load_status(current, attempts)
+    except AnalysisException:
+        merged = load_status(attempts)
+    merged.checkpoint(eager=True).write.mode("overwrite").parquet(status_path)

@@ -13,10 +13,13 @@ leaves the previous contents in place until its commit.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.operators.harmonize import harmonize_feed, union_feeds
+from triplake.operators.ledger import attempts_from_outcomes, record_attempts
 from triplake.operators.revenue import monthly_revenue
 from triplake.schemas import GREEN, RAW_TAXI_COLUMNS, YELLOW
 from triplake.session import fresh_dir, shared_root
@@ -123,6 +126,23 @@ def backfill(
     return status.select(*STATUS_COLUMNS)
 
 
+def backfill_and_record(
+    lines: DataFrame,
+    lake_root: str,
+    quarantine_root: str,
+    ledger_path: str,
+    status_path: str,
+    loaded_at: dt.datetime | None = None,
+    **periods,
+) -> DataFrame:
+    """``backfill``, then record each period's outcome as a ledger attempt and
+    upsert the per-period status table."""
+    status = backfill(lines, lake_root, quarantine_root, **periods).checkpoint(eager=True)
+    attempts = attempts_from_outcomes(status, loaded_at or dt.datetime.now())
+    record_attempts(lines.sparkSession, ledger_path, status_path, attempts)
+    return status
+
+
 def harmonize_lake(lake: DataFrame) -> DataFrame:
     """Harmonised trips from the lake; each service's rows are selected with
     a partition filter and renamed with that service's names."""
