@@ -86,6 +86,7 @@ def csv_to_database(
     batch_size: int = 100_000,
     drop_zero_passenger_trips: bool = False,
     table_path: str | None = None,
+    row_index: bool = False,
 ) -> DataFrame:
     """Load one monthly CSV into a SQL table, replacing the table.
 
@@ -94,11 +95,14 @@ def csv_to_database(
     inserted in batches of ``batch_size``; without it, the table is a catalog
     table.  With ``drop_zero_passenger_trips`` trips with zero passengers are
     removed (missing counts kept) and the zero counts before and after are
-    logged.
+    logged.  With ``row_index`` the table gets an ``index`` column: each
+    row's zero-based position in the file.
     """
-    text = read_csv_text(spark, csv_path)
-    typed, _ = cast_by_name(text, spec.struct())
-    rows = typed.select(*spec.column_names)
+    if row_index:
+        rows = read_csv_with_row_index(spark, csv_path, spec)
+    else:
+        typed, _ = cast_by_name(read_csv_text(spark, csv_path), spec.struct())
+        rows = typed.select(*spec.column_names)
     if drop_zero_passenger_trips:
         rows, before, after = drop_zero_passengers_audited(rows)
     if jdbc_url:
@@ -111,6 +115,60 @@ def csv_to_database(
     return rows
 
 
+def url_to_database(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    landing_root: str,
+    spec: ServiceSpec,
+    opener=None,
+    retries: int = 3,
+    **load_options,
+) -> DataFrame:
+    """Fetch one monthly CSV from ``url`` (on an executor, with retries) and
+    load it into ``table`` with ``csv_to_database``."""
+    from triplake.sources.fetch import fetch_manifest, http_opener
+
+    year, month = period_of_url(url)
+    manifest = spark.createDataFrame([(spec.name, year, month, url)], "service_type string, year int, month int, url string")
+    status = fetch_manifest(manifest, landing_root, opener=opener or http_opener, retries=retries, tasks=1).first()
+    if status["status"] != "fetched":
+        raise OSError(f"could not fetch {url}: {status['error']}")
+    return csv_to_database(spark, status["landed_path"], spec, table, **load_options)
+
+
+def period_of_url(url: str) -> tuple[int, int]:
+    """Year and month named by a monthly file URL (0, 0 when it names none)."""
+    import re
+
+    m = re.search(r"_tripdata_(\d{4})[-_](\d{2})", url)
+    return (int(m.group(1)), int(m.group(2))) if m else (0, 0)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: load one monthly trip CSV from a URL into a Postgres table."""
+    import argparse
+
+    from triplake.schemas import SERVICES
+    from triplake.session import build_session, fresh_dir
+
+    parser = argparse.ArgumentParser(description="Load one monthly trip CSV into a SQL table")
+    for flag in ("--user", "--password", "--host", "--port", "--db", "--table_name", "--url"):
+        parser.add_argument(flag, required=True)
+    parser.add_argument("--service", default="yellow")
+    parser.add_argument("--drop_zero_passengers", action="store_true")
+    parser.add_argument("--row_index", action="store_true")
+    args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO)
+    spark = build_session("csv_to_database")
+    url_to_database(
+        spark, args.url, args.table_name, fresh_dir(spark, "landing"), SERVICES[args.service],
+        jdbc_url=f"jdbc:postgresql://{args.host}:{args.port}/{args.db}",
+        properties={"user": args.user, "password": args.password, "driver": "org.postgresql.Driver"},
+        drop_zero_passenger_trips=args.drop_zero_passengers, row_index=args.row_index,
+    )
+
+
 def table_rows(spark: SparkSession, table: str, jdbc_url: str | None = None, properties: dict | None = None) -> DataFrame:
     """A table's current content."""
     if jdbc_url:
@@ -120,3 +178,7 @@ def table_rows(spark: SparkSession, table: str, jdbc_url: str | None = None, pro
 
 def count_rows(df: DataFrame) -> int:
     return df.agg(F.count(F.lit(1))).first()[0]
+
+
+if __name__ == "__main__":
+    main()

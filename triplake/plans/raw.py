@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.schemas import RAW_HEADERS, raw_declared_type
+from triplake.session import fresh_dir
 from triplake.sources import rawcsv
 from triplake.sources.tables import read_table
 
@@ -34,10 +35,26 @@ def raw_file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def raw_line_validation(lines: DataFrame) -> DataFrame:
+def raw_line_validation(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
     """Every non-empty data line with whether it is accepted and, if not, the
-    first failing check."""
-    return rawcsv.validated(lines).select("source_file", "line_number", "accepted", "reason")
+    first failing check.
+
+    With ``quarantine_path`` the rejected lines are written there with their
+    file, line number, reason and text; the checked lines are checkpointed
+    first so that the quarantine and the result share one parse.
+    """
+    checked = rawcsv.validated(lines)
+    if quarantine_path:
+        checked = checked.select("source_file", "line_number", "accepted", "reason", "line").checkpoint(eager=True)
+        write_quarantine(checked, quarantine_path)
+    return checked.select("source_file", "line_number", "accepted", "reason")
+
+
+def write_quarantine(checked: DataFrame, path: str) -> None:
+    """Rejected lines of a checked frame, kept with file, line, reason and text."""
+    checked.where(~F.col("accepted")).select("source_file", "line_number", "reason", "line").write.mode(
+        "overwrite"
+    ).parquet(path)
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
@@ -81,13 +98,20 @@ def parse_trip_timestamps(lines: DataFrame, strict: bool = False) -> DataFrame:
     return out
 
 
-def declared_schema_read(lines: DataFrame, service: str = "yellow") -> DataFrame:
+def declared_schema_read(lines: DataFrame, service: str = "yellow", quarantine_path: str | None = None) -> DataFrame:
     """Accepted lines of one service's files bound to its declared typed
-    schema by header name, with ``source_file`` and ``line_number``."""
+    schema by header name, with ``source_file`` and ``line_number``.
+
+    With ``quarantine_path`` the rejected lines are set aside there (file,
+    line number, reason, text) from the same checkpointed parse.
+    """
     svc, _, _ = rawcsv.file_period("source_file")
-    checked = rawcsv.validated(lines.where(svc == service)).where("accepted")
+    checked = rawcsv.validated(lines.where(svc == service))
+    if quarantine_path:
+        checked = checked.checkpoint(eager=True)
+        write_quarantine(checked, quarantine_path)
     columns = RAW_HEADERS[service]
-    return rawcsv.bind_declared(checked, columns, {c: raw_declared_type(c) for c in columns})
+    return rawcsv.bind_declared(checked.where("accepted"), columns, {c: raw_declared_type(c) for c in columns})
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +123,7 @@ def raw_file_headers_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_line_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return raw_line_validation(_lines(spark, tables_dir))
+    return raw_line_validation(_lines(spark, tables_dir), fresh_dir(spark, "raw_line_quarantine"))
 
 
 def parse_trip_timestamps_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +131,7 @@ def parse_trip_timestamps_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def csv_declared_schema_read(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return declared_schema_read(_lines(spark, tables_dir), "yellow")
+    return declared_schema_read(_lines(spark, tables_dir), "yellow", fresh_dir(spark, "declared_read_quarantine"))
 
 
 def _expected_list_sql(service: str) -> str:
