@@ -17,14 +17,19 @@ from triplake.functions.columns import exact_mean, exact_sum, month_start
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
+def is_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``dim`` holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
     the side turns out to be large.
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows;
+    otherwise leave the join to a shuffle join under adaptive execution."""
+    return F.broadcast(dim) if is_small(dim, max_rows) else dim
 
 
 def _names(zones: DataFrame, prefix: str, columns: dict[str, str]) -> DataFrame:
@@ -39,24 +44,31 @@ def attach_zone_names(
     zones: DataFrame,
     key: str,
     columns: dict[str, str],
-    max_rows: int = BROADCAST_ROW_LIMIT,
+    small: bool | None = None,
 ) -> DataFrame:
     """Left-join the lookup columns ``columns`` (source name to output name)
     onto ``df`` where ``df[key]`` equals ``LocationID``.
 
-    A null or unmatched key keeps its row with null names; lookup ids are
-    unique, so no row is repeated.
+    ``small`` is the result of ``is_small(zones)`` when the caller has already
+    checked the lookup; otherwise it is checked here.  A null or unmatched key
+    keeps its row with null names; lookup ids are unique, so no row is
+    repeated.
     """
     prefix = f"_zone_{key}"
-    lookup = bounded_broadcast(_names(zones, prefix, columns), max_rows)
+    lookup = _names(zones, prefix, columns)
+    if small is None:
+        small = is_small(zones)
+    if small:
+        lookup = F.broadcast(lookup)
     joined = df.join(lookup, df[key] == lookup[f"{prefix}_id"], "left")
     return joined.drop(f"{prefix}_id")
 
 
 def trip_zone_enrichment(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickup and dropoff borough and zone names for every harmonised trip."""
-    out = attach_zone_names(trips, zones, "PULocationID", {"Borough": "pickup_borough", "Zone": "pickup_zone"})
-    out = attach_zone_names(out, zones, "DOLocationID", {"Borough": "dropoff_borough", "Zone": "dropoff_zone"})
+    small = is_small(zones)
+    out = attach_zone_names(trips, zones, "PULocationID", {"Borough": "pickup_borough", "Zone": "pickup_zone"}, small)
+    out = attach_zone_names(out, zones, "DOLocationID", {"Borough": "dropoff_borough", "Zone": "dropoff_zone"}, small)
     return out.select(
         "service_type",
         "pickup_datetime",
@@ -81,8 +93,9 @@ def zone_pair_trip_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
         exact_sum("total_amount").alias("total_amount_sum"),
         exact_mean("trip_distance").alias("avg_trip_distance"),
     )
-    out = attach_zone_names(pairs, zones, "PULocationID", {"Zone": "pickup_zone"})
-    out = attach_zone_names(out, zones, "DOLocationID", {"Zone": "dropoff_zone"})
+    small = is_small(zones)
+    out = attach_zone_names(pairs, zones, "PULocationID", {"Zone": "pickup_zone"}, small)
+    out = attach_zone_names(out, zones, "DOLocationID", {"Zone": "dropoff_zone"}, small)
     return out.select(
         "PULocationID", "DOLocationID", "pickup_zone", "dropoff_zone",
         "trips", "total_amount_sum", "avg_trip_distance",

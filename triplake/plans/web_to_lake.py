@@ -59,7 +59,9 @@ def load_month(spark: SparkSession, landed: str, spec: ServiceSpec, target: str)
         return "failed", int(stats["rows"]), f"{stats['bad']} malformed timestamps in {landed}"
     out = typed.select(*spec.column_names)
     log.info("%s: %d rows, types %s", target, stats["rows"], out.dtypes)
-    out.repartition(1).write.mode("overwrite").option("compression", "gzip").parquet(target)
+    # A gzip month is read by one task already; coalesce keeps that task
+    # writing the month's single file instead of adding a shuffle.
+    out.coalesce(1).write.mode("overwrite").option("compression", "gzip").parquet(target)
     return "loaded", int(stats["rows"]), None
 
 

@@ -49,11 +49,13 @@ def jdbc_replace_and_append(
     table: str,
     properties: dict | None = None,
     batch_size: int = 100_000,
-    connections: int | None = None,
+    connections: int | None = 8,
 ) -> None:
     """Drop and recreate ``table`` from ``df``'s schema, then append its rows.
 
-    ``connections`` caps how many tasks write at once (``numPartitions``).
+    ``connections`` is both the number of tasks the rows are spread over
+    (so that one gzip input file is not inserted through a single
+    connection) and the cap on concurrent connections (``numPartitions``).
     Inserts from different tasks commit separately; a failed load can leave
     part of the rows, and a full replace makes the rerun safe.
     """
@@ -63,4 +65,5 @@ def jdbc_replace_and_append(
     props["batchsize"] = str(batch_size)
     if connections:
         props["numPartitions"] = str(connections)
+        df = df.repartition(connections)
     df.write.jdbc(url, table, mode="append", properties=props)
