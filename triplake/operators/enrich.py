@@ -12,25 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.columns import exact_mean, exact_sum, month_start
-
-# Largest dimension, in rows, that is copied to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def is_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``dim`` holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large.
-    """
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows;
-    otherwise leave the join to a shuffle join under adaptive execution."""
-    return F.broadcast(dim) if is_small(dim, max_rows) else dim
-
+from triplake.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, is_small
 
 def _names(zones: DataFrame, prefix: str, columns: dict[str, str]) -> DataFrame:
     return zones.select(

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.operators.enrich import bounded_broadcast
+from triplake.operators.joins import bounded_broadcast
 
 PERIOD = ["service_type", "year", "month"]
 STATUS_COLUMNS = ["service_type", "year", "month", "status", "row_count", "loaded_at", "attempts"]

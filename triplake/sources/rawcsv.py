@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.operators.enrich import bounded_broadcast
+from triplake.operators.joins import materialized_small_side
 from triplake.schemas import RAW_TAXI_COLUMNS, TEXT_COLUMNS, WHOLE_NUMBER_COLUMNS, raw_declared_type
 
 # One CSV field: a quoted text (quotes doubled inside) or a run without
@@ -111,7 +111,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def with_header(lines: DataFrame, columns: list[str] = RAW_TAXI_COLUMNS) -> DataFrame:
     """Data lines with their file's header, column positions and split fields."""
     data = data_lines(lines).withColumn("fields", split_fields(F.col("line")))
-    return data.join(bounded_broadcast(headers(lines, columns)), "source_file", "left")
+    return data.join(materialized_small_side(headers(lines, columns)), "source_file", "left")
 
 
 def _field_checks(header: Column, fields: Column) -> tuple[Column, Column]:
