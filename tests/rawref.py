@@ -1,5 +1,5 @@
 """Plain-Python statement of the raw CSV line rules, used as a brute-force
-reference for the Spark parser on small inputs."""
+check of the Spark parser on small inputs."""
 
 from __future__ import annotations
 

@@ -19,7 +19,7 @@ from triplake.schemas import GREEN, YELLOW
 
 D = dt.datetime
 
-# (service, pickup, zone, passengers, distance, fare, congestion)
+# Made-up trips for the test: (service, pickup, zone, passengers, distance, fare, congestion)
 GOLDEN = [
     ("yellow", D(2021, 1, 1, 0, 0, 0), 10, 1, 2.0, 10.10, 2.5),
     ("yellow", D(2021, 1, 31, 23, 59, 59), 10, 0, 4.0, 20.20, None),

@@ -48,7 +48,7 @@ def test_split_fields_quotes(spark):
     assert [rawref.split(r[0]) for r in df.collect()] == got
 
 
-def test_odd_lines_match_reference(spark, odd_lines):
+def test_odd_lines_match_plain_python(spark, odd_lines):
     got = Counter(tuple(r) for r in raw.raw_line_validation(odd_lines).collect())
     expected = Counter(rawref.validate([(FILE, n, line) for n, line in ODD_LINES]))
     assert got == expected
@@ -79,7 +79,7 @@ def test_timestamps_flagged_and_strict_mode(spark, odd_lines):
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_tables_match_reference(spark, data_root, sf):
+def test_tables_match_plain_python(spark, data_root, sf):
     lines = spark.read.parquet(os.path.join(data_root, sf, "raw_csv_lines.parquet"))
     got = Counter(tuple(r) for r in raw.raw_line_validation(lines).collect())
     expected = Counter(rawref.validate([tuple(r) for r in lines.collect()]))

@@ -52,6 +52,7 @@ def test_text_lines_numbered_from_one(spark, tmp_root):
 
 def test_header_binding_by_name_and_whole_numbers(spark, tmp_root):
     path = os.path.join(tmp_root, "reordered.csv")
+    # Made-up rows for the test, one with a deliberately broken timestamp.
     with open(path, "w") as f:
         f.write("fare_amount,tpep_pickup_datetime,VendorID,passenger_count\n")
         f.write("12.5,2021-01-05 10:00:00,2.0,NA\n")
@@ -75,7 +76,7 @@ def test_csv_row_index_plan_reads_file_once_per_branch(spark, tmp_root):
 
 
 class FlakyOpener:
-    """Fails a set number of times per URL before serving a small body."""
+    """Fails a set number of times per URL before serving a small made-up body."""
 
     def __init__(self, folder: str, failures: dict[str, int]):
         self.folder = folder
@@ -112,6 +113,7 @@ def test_fetch_retries_then_reports_missing(spark, tmp_root):
     assert landed.endswith("yellow/2021/01/a.csv.gz") and open(landed, "rb").read() == b"header\nrow\n"
 
 
+# Deliberately malformed timestamps, made up for the test.
 @pytest.mark.parametrize("bad", ["2021-13-01 00:00:00", "2021-01-01T00:00:00", "yesterday"])
 def test_malformed_timestamps(spark, tmp_root, bad):
     path = os.path.join(tmp_root, f"bad_{abs(hash(bad))}.csv")
@@ -119,3 +121,22 @@ def test_malformed_timestamps(spark, tmp_root, bad):
         f.write("tpep_pickup_datetime\n" + bad + "\n")
     _, malformed = cast_by_name(read_csv_text(spark, path), YELLOW.struct())
     assert cast_by_name(read_csv_text(spark, path), YELLOW.struct())[0].select(malformed).first()[0]
+
+
+def test_gzip_numbering_across_batches_and_packed_files(spark, tmp_root):
+    folder = os.path.join(tmp_root, "gz_many")
+    os.makedirs(folder, exist_ok=True)
+    sizes = {f"f{i}.csv.gz": n for i, n in enumerate([1, 13, 40, 7, 0, 29])}
+    for name, n in sizes.items():
+        with gzip.open(os.path.join(folder, name), "wt") as f:
+            f.write("a\n" + "".join(f"{name}:{j}\n" for j in range(n)))
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        rows = with_file_row_index(read_csv_text(spark, folder).coalesce(2), "index").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    assert len(rows) == sum(sizes.values())
+    for r in rows:
+        name, j = r.a.split(":")
+        assert r["index"] == int(j) and r._file.endswith(name)

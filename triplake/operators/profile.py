@@ -161,24 +161,26 @@ def numeric_profile_approx(df: DataFrame, cols: list[str] | None = None, accurac
 
     Count, mean, std, min and max stay exact; each quartile is a value of the
     column whose rank is within about ``1/accuracy`` of the count from the
-    wanted rank.  Memory per task is bounded by ``accuracy``.
+    wanted rank.  Memory per task is bounded by ``accuracy``.  Everything is
+    one global aggregate: a single pass over the table.
     """
     cols = cols or numeric_columns(df)
-    stats = _basic_stats(df, cols)
-    wide = df.agg(
-        *[
-            F.percentile_approx(F.col(c).cast("double"), list(QUARTILES), accuracy).alias(c)
-            for c in cols
-        ]
-    )
+    aggs = [m for c in cols for m in _moments(c)] + [
+        F.percentile_approx(F.col(c).cast("double"), list(QUARTILES), accuracy).alias(f"{c}__q") for c in cols
+    ]
+    wide = df.agg(*aggs)
     rows = [
         F.struct(
             F.lit(c).alias("column_name"),
-            F.col(c)[0].alias("p25"),
-            F.col(c)[1].alias("p50"),
-            F.col(c)[2].alias("p75"),
+            F.col(f"{c}__count").alias("count"),
+            F.col(f"{c}__mean").alias("mean"),
+            F.col(f"{c}__std").alias("std"),
+            F.col(f"{c}__min").alias("min"),
+            F.col(f"{c}__q")[0].alias("p25"),
+            F.col(f"{c}__q")[1].alias("p50"),
+            F.col(f"{c}__q")[2].alias("p75"),
+            F.col(f"{c}__max").alias("max"),
         )
         for c in cols
     ]
-    quart = wide.select(F.inline(F.array(*rows)))
-    return stats.join(quart, "column_name", "left").select(*PROFILE_COLUMNS)
+    return wide.select(F.inline(F.array(*rows))).select(*PROFILE_COLUMNS)

@@ -25,7 +25,7 @@ def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return harmonized_trips(read_table(spark, tables_dir, "yellow_trips"), read_table(spark, tables_dir, "green_trips"))
 
 
-# The harmonised trip union in SQL, shared by the reference queries below.
+# The harmonised trip union in SQL, shared by the statements below.
 HARMONIZED_TRIPS_SQL = """
 SELECT VendorID, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
        store_and_fwd_flag, CAST(RatecodeID AS DOUBLE) AS RatecodeID, PULocationID, DOLocationID,
