@@ -38,6 +38,8 @@ CASES = [
     ("trip_anomalies", reports.trip_anomalies, reports.TRIP_ANOMALIES_SQL),
     ("repeated_trip_rows", reports.repeated_trip_rows, reports.REPEATED_TRIP_ROWS_SQL),
     ("monthly_revenue_sql", reports.monthly_revenue_sql, reports.MONTHLY_REVENUE_SQL),
+    ("deduplicated_trips", reports.deduplicated_trips, reports.DEDUPLICATED_TRIPS_SQL),
+    ("monthly_tip_share", reports.monthly_tip_share, reports.MONTHLY_TIP_SHARE_SQL),
 ]
 
 

@@ -21,13 +21,15 @@ def rename_timestamps(df: DataFrame, spec: ServiceSpec) -> DataFrame:
     return df.withColumnsRenamed(spec.renames())
 
 
-def harmonize_feed(df: DataFrame, spec: ServiceSpec) -> DataFrame:
+def harmonize_feed(df: DataFrame, spec: ServiceSpec, keep: list[str] = ()) -> DataFrame:
     """Project one feed onto the shared 18-column trip schema and tag it with
-    its service.  Values keep their meaning; integer counts become doubles."""
+    its service; ``keep`` names extra columns carried after the tag.  Values
+    keep their meaning; integer counts become doubles."""
     renamed = rename_timestamps(df, spec)
     return renamed.select(
         *[F.col(name).cast(dtype).alias(name) for name, dtype in TRIP_COLUMNS],
         F.lit(spec.name).alias("service_type"),
+        *keep,
     )
 
 

@@ -138,3 +138,13 @@ def repeated_rows(feeds: dict[str, DataFrame], file_column: str = "source_file")
             ).select(F.lit(service).alias("service_type"), F.col(file_column).alias("source_file"), "trips", "repeated_rows", "distinct_repeated")
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def deduplicated(df: DataFrame) -> DataFrame:
+    """Rows of a trip table with exact repeats kept once.
+
+    Rows are compared on all their columns, the source file included, so
+    only copies within one file collapse.  Planned as an aggregate, so the
+    copies of a row collapse on each task before the shuffle.
+    """
+    return df.dropDuplicates()

@@ -126,3 +126,19 @@ def monthly_revenue_sql(trips: DataFrame, view: str = "trips_data") -> DataFrame
     """
     trips.createOrReplaceTempView(view)
     return trips.sparkSession.sql(_revenue_sql(view))
+
+
+def monthly_tip_share(trips: DataFrame) -> DataFrame:
+    """Tips against fares per service, pickup month and payment type.
+
+    ``tip_share`` is the summed tips over the summed fares, null when the
+    fares sum to zero or are all missing.
+    """
+    out = trips.groupBy(
+        "service_type", month_start("pickup_datetime").alias("month"), "payment_type"
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        exact_sum("fare_amount").alias("fare"),
+        exact_sum("tip_amount").alias("tips"),
+    )
+    return out.withColumn("tip_share", F.when(F.col("fare") != 0, F.col("tips") / F.col("fare")))

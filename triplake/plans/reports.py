@@ -482,3 +482,35 @@ FROM g GROUP BY source_file
 def monthly_revenue_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly revenue report through a temporary view and Spark SQL."""
     return revenue.monthly_revenue_sql(_trips(spark, tables_dir))
+
+
+def deduplicated_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harmonised trips with exact repeats within a file kept once, with the
+    file each trip came from."""
+    from triplake.operators.harmonize import harmonize_feed, union_feeds
+
+    return union_feeds(
+        [
+            harmonize_feed(quality.deduplicated(read_table(spark, tables_dir, "yellow_trips")), YELLOW, keep=["source_file"]),
+            harmonize_feed(quality.deduplicated(read_table(spark, tables_dir, "green_trips")), GREEN, keep=["source_file"]),
+        ]
+    )
+
+
+def monthly_tip_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.monthly_tip_share(_trips(spark, tables_dir))
+
+
+DEDUPLICATED_TRIPS_SQL = f"""
+WITH y AS (SELECT DISTINCT * FROM yellow_trips), g AS (SELECT DISTINCT * FROM green_trips)
+{HARMONIZED_TRIPS_SQL.replace("FROM yellow_trips", "FROM y").replace("FROM green_trips", "FROM g").replace("'yellow' AS service_type", "'yellow' AS service_type, source_file").replace("'green'", "'green', source_file")}
+"""
+
+MONTHLY_TIP_SHARE_SQL = f"""
+WITH trips AS ({HARMONIZED_TRIPS_SQL}),
+c AS (
+  SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS month, payment_type,
+         COUNT(*) AS trips, {_exact_sum_sql("fare_amount")} AS fare, {_exact_sum_sql("tip_amount")} AS tips
+  FROM trips GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN fare <> 0 THEN tips / fare END AS tip_share FROM c
+"""
