@@ -156,3 +156,21 @@ def test_scoring_nulls_stay_null(spark, feeds):
     assert len(nulls) == 1 and nulls[0].predicted_fare is None and nulls[0].residual is None
     some = [r for r in rows if r.trip_distance == 2.0][0]
     assert some.predicted_fare == 3.0 + 2.5 * 2.0 and some.residual == 10.10 - 8.0
+
+
+def test_time_filters_ignore_session_time_zone(spark, data_root):
+    import os
+
+    from triplake.plans import reports
+
+    d = os.path.join(data_root, "sf0.001")
+    start = D(2021, 3, 14, 2, 0, 0)
+    base_hourly = sorted(tuple(r) for r in reports.hourly_zone_revenue(spark, d, start).collect())
+    base_pending = sorted(tuple(r) for r in reports.pending(spark, d).collect())
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(tuple(r) for r in reports.hourly_zone_revenue(spark, d, start).collect()) == base_hourly
+        assert sorted(tuple(r) for r in reports.pending(spark, d).collect()) == base_pending
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

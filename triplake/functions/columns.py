@@ -81,3 +81,12 @@ def period_from_source_file(c: str | Column) -> tuple[Column, Column]:
         F.when(year != "", year.cast("int")),
         F.when(month != "", month.cast("int")),
     )
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a naive ``datetime``.
+
+    Built from its text, so neither the session time zone nor the Python
+    process's zone shifts it.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplake.functions.columns import ntz_literal
 from triplake.operators.joins import bounded_broadcast
 
 PERIOD = ["service_type", "year", "month"]
@@ -23,8 +24,8 @@ STATUS_RANK = {"success": 3, "failed": 2, "skipped": 1}
 
 def fresh_loads(ledger: DataFrame, now: dt.datetime, max_age: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
     """Successful loads recorded in ``(now - max_age, now]``."""
-    now_col = F.lit(now).cast("timestamp_ntz")
-    since = F.lit(now - max_age).cast("timestamp_ntz")
+    now_col = ntz_literal(now)
+    since = ntz_literal(now - max_age)
     ts = F.col("loaded_at").cast("timestamp_ntz")
     return ledger.where((F.col("status") == "success") & (ts > since) & (ts <= now_col)).select(*PERIOD)
 
@@ -125,7 +126,7 @@ def attempts_from_outcomes(outcomes: DataFrame, loaded_at: dt.datetime) -> DataF
         F.col("month").cast("int"),
         status.alias("status"),
         rows.cast("bigint").alias("row_count"),
-        F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+        ntz_literal(loaded_at).alias("loaded_at"),
     )
 
 

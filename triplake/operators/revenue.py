@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.columns import date_of, exact_mean, exact_sum, hour_start, month_start
+from triplake.functions.columns import date_of, exact_mean, exact_sum, hour_start, month_start, ntz_literal
 
 # Output name of each summed money column in the monthly revenue report.
 REVENUE_SUMS = [
@@ -90,7 +90,7 @@ def hourly_zone_revenue(
     map each trip to ``((hour, zone), (amount, 1))`` and reduce by key.
     """
     return (
-        trips.where(F.col(pickup) >= F.lit(start).cast("timestamp_ntz"))
+        trips.where(F.col(pickup) >= ntz_literal(start))
         .groupBy(hour_start(pickup).alias("hour"), F.col("PULocationID").alias("zone"))
         .agg(
             exact_sum("total_amount").alias("amount"),
