@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Money and distances are summed as whole hundredths (cents, hundredths of a
 # mile) in 64-bit integers: the sum is exact, does not depend on the order in

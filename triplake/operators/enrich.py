@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.columns import exact_mean, exact_sum, month_start
-from triplake.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, is_small
+from triplake.operators.joins import is_small
 
 def _names(zones: DataFrame, prefix: str, columns: dict[str, str]) -> DataFrame:
     return zones.select(
