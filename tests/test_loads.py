@@ -68,3 +68,25 @@ def test_web_to_lake_reports_missing_and_corrupt_months(spark, tmp_root):
     again = web_to_lake(spark, "green", 2021, [1], lake, os.path.join(tmp_root, "green_landing"), base_url=base, opener=FolderServer(base, served))
     assert again[0].status == "loaded"
     assert read_lake_months(spark, lake, "green", 2021, [1]).count() == 2
+
+
+def test_backfill_files_isolates_a_corrupt_period(spark, tmp_root):
+    from triplake.plans.backfill import backfill_files
+
+    # Made-up raw files for the test: January reads, February is a
+    # deliberately truncated gzip.
+    folder = os.path.join(tmp_root, "raw_files", "green", "2021")
+    os.makedirs(os.path.join(folder, "01"), exist_ok=True)
+    os.makedirs(os.path.join(folder, "02"), exist_ok=True)
+    jan = os.path.join(folder, "01", "green_tripdata_2021_01-000.csv.gz")
+    _green_csv(jan, [_green_row("2021-01-03 10:00:00"), _green_row("2021-01-04 11:00:00"), _green_row("bad time")])
+    feb = os.path.join(folder, "02", "green_tripdata_2021_02-000.csv.gz")
+    body = open(jan, "rb").read()
+    with open(feb, "wb") as f:
+        f.write(body[: len(body) // 2])
+    root = os.path.join(tmp_root, "raw_files_out")
+    status = {(r.month): r for r in backfill_files(spark, [jan, feb], f"{root}/lake", f"{root}/q", ["green"], [2021], [1, 2, 3]).collect()}
+    assert status[1].status == "loaded" and status[1].rows_loaded == 2 and status[1].rows_rejected == 1
+    assert status[2].status == "failed" and status[2].rows_loaded is None
+    assert status[3].status == "missing"
+    assert spark.read.parquet(f"{root}/lake").count() == 2

@@ -82,10 +82,10 @@ def main(argv: list[str] | None = None) -> None:
 
         revenue_report_to_table(spark, args.input_yellow, args.input_green, args.table, fmt=args.format)
     elif args.command == "backfill":
-        from triplake.plans.backfill import backfill
-        from triplake.sources.csv import read_text_lines
+        from triplake.plans.backfill import backfill_files
 
-        status = backfill(read_text_lines(spark, args.raw), args.lake, args.quarantine, args.services, args.years, args.months)
+        files = spark.read.text(args.raw).inputFiles()
+        status = backfill_files(spark, files, args.lake, args.quarantine, args.services, args.years, args.months)
         status.orderBy("service_type", "year", "month").show(1000, truncate=False)
     elif args.command == "web-to-lake":
         from triplake.plans.web_to_lake import web_to_lake

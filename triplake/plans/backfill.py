@@ -14,6 +14,8 @@ leaves the previous contents in place until its commit.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,9 @@ from triplake.sources import rawcsv
 from triplake.sources.tables import read_table
 
 STATUS_COLUMNS = ["service_type", "year", "month", "status", "rows_loaded", "rows_rejected"]
+STATUS_SCHEMA = "service_type string, year int, month int, status string, rows_loaded bigint, rows_rejected bigint"
+
+log = logging.getLogger(__name__)
 
 
 def _list(values) -> F.Column:
@@ -143,6 +148,61 @@ def backfill_and_record(
     return status
 
 
+def _period_of_path(path: str) -> tuple[str, int, int] | None:
+    m = re.search(r"([A-Za-z]+)_tripdata_(\d{4})[-_](\d{2})", path.rsplit("/", 1)[-1])
+    return (m.group(1), int(m.group(2)), int(m.group(3))) if m else None
+
+
+def backfill_files(
+    spark: SparkSession,
+    paths: list[str],
+    lake_root: str,
+    quarantine_root: str,
+    services: list[str] | None = None,
+    years: list[int] | None = None,
+    months: list[int] | None = None,
+) -> DataFrame:
+    """Backfill raw CSV files given by path, isolating unreadable files.
+
+    All files are first loaded in one job.  A corrupt file fails a whole
+    scan, so if that job fails the periods are loaded one scan each: a period
+    whose files cannot be read gets status 'failed' (null counts) and the
+    other periods still load.  Nothing is written before the scan of a
+    period has succeeded.
+    """
+    from triplake.sources.csv import read_text_lines
+
+    try:
+        return backfill(read_text_lines(spark, paths), lake_root, quarantine_root, services, years, months).checkpoint(eager=True)
+    except Exception as exc:  # an unreadable file; retried period by period below
+        log.warning("loading all files at once failed (%s); loading period by period", str(exc)[:300])
+
+    by_period: dict[tuple[str, int, int], list[str]] = {}
+    for path in paths:
+        period = _period_of_path(path)
+        if period is not None:
+            by_period.setdefault(period, []).append(path)
+    wanted = {
+        (svc, y, m)
+        for svc in (services or sorted({p[0] for p in by_period}))
+        for y in (years or sorted({p[1] for p in by_period if p[0] == svc}))
+        for m in (months or range(1, 13))
+    }
+    results = []
+    for svc, y, m in sorted(wanted):
+        files = by_period.get((svc, y, m))
+        if not files:
+            results.append((svc, y, m, "missing", None, None))
+            continue
+        try:
+            part = backfill(read_text_lines(spark, files), lake_root, quarantine_root, [svc], [y], [m]).collect()
+            results.extend(tuple(r) for r in part)
+        except Exception as exc:  # this period's files cannot be read
+            log.warning("period %s %d-%02d failed: %s", svc, y, m, str(exc)[:300])
+            results.append((svc, y, m, "failed", None, None))
+    return spark.createDataFrame(results, STATUS_SCHEMA)
+
+
 def harmonize_lake(lake: DataFrame) -> DataFrame:
     """Harmonised trips from the lake; each service's rows are selected with
     a partition filter and renamed with that service's names."""
