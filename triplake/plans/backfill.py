@@ -232,6 +232,7 @@ def raw_csv_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_to_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines to lake to the monthly revenue report, returned read back."""
     root = fresh_dir(spark, "raw_to_revenue_report")
     raw_to_revenue_report(
         read_table(spark, tables_dir, "raw_csv_lines"), f"{root}/lake", f"{root}/quarantine", f"{root}/report"

@@ -119,18 +119,22 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_file_headers_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header check of every raw file in the lines table."""
     return raw_file_headers(_lines(spark, tables_dir))
 
 
 def raw_line_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation of every raw data line, rejected lines quarantined."""
     return raw_line_validation(_lines(spark, tables_dir), fresh_dir(spark, "raw_line_quarantine"))
 
 
 def parse_trip_timestamps_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup and dropoff of every well-formed raw line, malformed values flagged."""
     return parse_trip_timestamps(_lines(spark, tables_dir))
 
 
 def csv_declared_schema_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yellow raw lines bound to the declared schema, rejected lines set aside."""
     return declared_schema_read(_lines(spark, tables_dir), "yellow", fresh_dir(spark, "declared_read_quarantine"))
 
 

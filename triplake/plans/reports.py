@@ -312,42 +312,52 @@ NUMERIC_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql_one(c) for c in YELLOW_N
 
 
 def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue per pickup zone and service from the yellow and green tables."""
     return revenue.monthly_revenue(_trips(spark, tables_dir))
 
 
 def harmonized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yellow and green trips in the shared schema, tagged by service."""
     return _trips(spark, tables_dir)
 
 
 def common_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yellow and green trips over exactly the columns both feeds share."""
     return common_columns_union(read_table(spark, tables_dir, "yellow_trips"), read_table(spark, tables_dir, "green_trips"))
 
 
 def service_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per service after harmonising and uniting both feeds."""
     return revenue.trips_per_service(_trips(spark, tables_dir))
 
 
 def monthly_revenue_with_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly revenue report with the pickup zone's borough and names."""
     return enrich.revenue_with_zones(monthly_revenue(spark, tables_dir), read_table(spark, tables_dir, "taxi_zones"))
 
 
 def borough_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, fares and totals per pickup borough, month and service."""
     return enrich.borough_monthly_revenue(_trips(spark, tables_dir), read_table(spark, tables_dir, "taxi_zones"))
 
 
 def hourly_zone_revenue(spark: SparkSession, tables_dir: str, start: dt.datetime = revenue.DEFAULT_HOURLY_START) -> DataFrame:
+    """Green revenue and trip count per pickup hour and zone from ``start`` on."""
     return revenue.hourly_zone_revenue(read_table(spark, tables_dir, "green_trips"), "lpep_pickup_datetime", start)
 
 
 def daily_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and total charged per pickup date and service."""
     return revenue.daily_trip_counts(_trips(spark, tables_dir))
 
 
 def trip_zone_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every harmonised trip with pickup and dropoff borough and zone names."""
     return enrich.trip_zone_enrichment(_trips(spark, tables_dir), read_table(spark, tables_dir, "taxi_zones"))
 
 
 def zone_pair_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue and mean distance per pickup-dropoff zone pair, named."""
     return enrich.zone_pair_trip_counts(_trips(spark, tables_dir), read_table(spark, tables_dir, "taxi_zones"))
 
 
@@ -360,52 +370,64 @@ def _three_feeds(spark: SparkSession, tables_dir: str):
 
 
 def zone_hour_supply_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxi versus for-hire trips per pickup zone and hour."""
     return market.zone_hour_supply_mix(*_three_feeds(spark, tables_dir))
 
 
 def zone_monthly_market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trips per pickup zone for each service, with shares."""
     return market.zone_monthly_market_share(*_three_feeds(spark, tables_dir))
 
 
 def fhvhv_monthly_base_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For-hire trips and shared-ride requests per dispatching base and month."""
     return market.fhvhv_monthly_base_counts(read_table(spark, tables_dir, "fhvhv_trips"))
 
 
 def list_column_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of each segment's meter increments and its pickup date."""
     return scoring.list_column_sum(read_table(spark, tables_dir, "trip_segments"))
 
 
 def batch_fare_scoring(spark: SparkSession, tables_dir: str, a: float = FARE_MODEL_A, b: float = FARE_MODEL_B) -> DataFrame:
+    """Every harmonised trip scored with the linear fare model in Arrow batches."""
     return scoring.batch_fare_scoring(_trips(spark, tables_dir), a, b)
 
 
 def drop_zero_passenger_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yellow trips without zero-passenger rows (lazy; the audited job is in ``trip_tables``)."""
     return drop_zero_passengers(read_table(spark, tables_dir, "yellow_trips"))
 
 
 def fill_missing_passenger_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yellow trips with missing passenger counts set to 0 (lazy; see ``trip_tables``)."""
     return fill_missing_passengers(read_table(spark, tables_dir, "yellow_trips"))
 
 
 def passenger_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, missing and zero passenger counts per service and source file."""
     return quality.passenger_quality_counts(
         {"yellow": read_table(spark, tables_dir, "yellow_trips"), "green": read_table(spark, tables_dir, "green_trips")}
     )
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and column types per loaded yellow file."""
     return quality.load_audit(read_table(spark, tables_dir, "yellow_trips"))
 
 
 def numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact profile of every numeric yellow column."""
     return profiles.numeric_profile(read_table(spark, tables_dir, "yellow_trips"))
 
 
 def numeric_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of every numeric yellow column with approximate quartiles."""
     return profiles.numeric_profile_approx(read_table(spark, tables_dir, "yellow_trips"))
 
 
 def out_of_period_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips whose pickup month differs from their file's month."""
     return quality.out_of_period_trips(
         {
             "yellow": (read_table(spark, tables_dir, "yellow_trips"), "tpep_pickup_datetime"),
@@ -426,14 +448,17 @@ def trip_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame
 
 
 def pending(spark: SparkSession, tables_dir: str, now: dt.datetime = PENDING_NOW) -> DataFrame:
+    """Manifest periods still to load at ``now`` (no success within a day)."""
     return pending_periods(read_table(spark, tables_dir, "period_manifest"), read_table(spark, tables_dir, "load_ledger"), now)
 
 
 def period_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest load outcome and attempt count per period of the ledger."""
     return load_status(read_table(spark, tables_dir, "load_ledger"))
 
 
 def trip_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of implausible trips per service and source file."""
     return quality.trip_anomalies(
         {
             "yellow": (read_table(spark, tables_dir, "yellow_trips"), "tpep_pickup_datetime", "tpep_dropoff_datetime"),
@@ -443,6 +468,7 @@ def trip_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeated rows per service and source file."""
     return quality.repeated_rows(
         {"yellow": read_table(spark, tables_dir, "yellow_trips"), "green": read_table(spark, tables_dir, "green_trips")}
     )
@@ -498,6 +524,7 @@ def deduplicated_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_tip_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tips against fares per service, pickup month and payment type."""
     return revenue.monthly_tip_share(_trips(spark, tables_dir))
 
 

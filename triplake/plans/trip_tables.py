@@ -53,18 +53,21 @@ def fill_missing_passenger_job(spark: SparkSession, input_path: str, output: str
 
 
 def harmonized_trips_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harmonised trips written one folder per service, read back."""
     out = fresh_dir(spark, "harmonized_trips")
     write_harmonized(spark, f"{tables_dir}/yellow_trips.parquet", f"{tables_dir}/green_trips.parquet", out)
     return spark.read.parquet(out)
 
 
 def drop_zero_passenger_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audited zero-passenger filter over the yellow table, read back."""
     out = fresh_dir(spark, "drop_zero_passenger_trips")
     drop_zero_passenger_job(spark, f"{tables_dir}/yellow_trips.parquet", out)
     return spark.read.parquet(out).select(*read_table(spark, tables_dir, "yellow_trips").columns)
 
 
 def fill_missing_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audited missing-passenger fill over the yellow table, read back."""
     out = fresh_dir(spark, "fill_missing_passengers")
     fill_missing_passenger_job(spark, f"{tables_dir}/yellow_trips.parquet", out)
     return spark.read.parquet(out)
