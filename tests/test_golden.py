@@ -174,3 +174,11 @@ def test_time_filters_ignore_session_time_zone(spark, data_root):
         assert sorted(tuple(r) for r in reports.pending(spark, d).collect()) == base_pending
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_nan_counts_as_missing_in_sums_and_means(spark):
+    from triplake.functions.columns import exact_mean, exact_sum
+
+    df = spark.createDataFrame([(1.25,), (float("nan"),), (None,), (2.75,)], "x double")
+    row = df.agg(exact_sum("x").alias("s"), exact_mean("x").alias("m")).first()
+    assert row.s == 4.0 and row.m == 2.0

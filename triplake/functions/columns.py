@@ -22,8 +22,10 @@ def _col(c: str | Column) -> Column:
 
 
 def hundredths(c: str | Column) -> Column:
-    """A value in whole hundredths (nearest, halves up) as a long."""
-    return F.floor(_col(c).cast("double") * UNITS + 0.5)
+    """A value in whole hundredths (nearest, halves up) as a long; NaN is
+    treated as missing."""
+    x = _col(c).cast("double")
+    return F.floor(F.nanvl(x, F.lit(None).cast("double")) * UNITS + 0.5)
 
 
 def exact_sum(c: str | Column) -> Column:
@@ -37,8 +39,8 @@ def exact_mean(c: str | Column) -> Column:
 
     Null when every value is null.
     """
-    col = _col(c)
-    return F.try_divide(F.sum(hundredths(col)).cast("double"), (F.count(col) * UNITS).cast("double"))
+    h = hundredths(c)
+    return F.try_divide(F.sum(h).cast("double"), (F.count(h) * UNITS).cast("double"))
 
 
 def month_start(c: str | Column) -> Column:
