@@ -140,3 +140,15 @@ def test_gzip_numbering_across_batches_and_packed_files(spark, tmp_root):
     for r in rows:
         name, j = r.a.split(":")
         assert r["index"] == int(j) and r._file.endswith(name)
+
+
+@pytest.mark.parametrize("scheme", ["file://", "file:"])
+def test_fetch_lands_under_file_uris(spark, tmp_root, scheme):
+    folder = os.path.join(tmp_root, f"served_uri_{len(scheme)}")
+    os.makedirs(folder, exist_ok=True)
+    opener = FlakyOpener(folder, {})
+    manifest = spark.createDataFrame([("green", 2020, 3, "https://host/c.csv")], "service_type string, year int, month int, url string")
+    landing = scheme + os.path.join(tmp_root, f"landing_uri_{len(scheme)}")
+    row = fetch_manifest(manifest, landing, opener=opener).first()
+    assert row.status == "fetched"
+    assert spark.read.text(row.landed_path).count() == 2
