@@ -42,12 +42,16 @@ REASONS = ("field_count", "timestamp", "number")
 def strip_line(line: str | Column = "line") -> Column:
     """The line without a trailing carriage return."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, "\r$", "")
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def split_fields(line: Column) -> Column:
     """Fields of a CSV line with enclosing quotes removed; null when the
-    line's quotes do not balance."""
+    line's quotes do not balance.
+
+    Lines without any quote, the common case, are split with a plain
+    ``split`` on commas; only quoted lines go through the field pattern.
+    """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
     unquoted = F.transform(
         raw,
@@ -55,13 +59,18 @@ def split_fields(line: Column) -> Column:
             f.startswith('"'), F.replace(F.regexp_replace(f, r'^"(.*)"$', "$1"), F.lit('""'), F.lit('"'))
         ).otherwise(f),
     )
-    return F.when(line.rlike(_LINE_PATTERN), unquoted)
+    quoted = F.when(line.rlike(_LINE_PATTERN), unquoted)
+    return F.when(~line.contains('"'), F.split(line, ",", -1)).otherwise(quoted)
 
 
 def is_timestamp_column(name: Column) -> Column:
     return name.endswith("pickup_datetime") | name.endswith("dropoff_datetime")
 
 
+def _is_timestamp_name(name: str) -> bool:
+    return name.endswith("pickup_datetime") or name.endswith("dropoff_datetime")
+
+
 def _is_null_marker(v: Column) -> Column:
     return v.isin(*NULL_MARKERS)
 
@@ -69,15 +78,15 @@ def _is_null_marker(v: Column) -> Column:
 def parse_timestamp_text(v: Column) -> Column:
     """Zone-less timestamp from ``yyyy-MM-dd HH:mm:ss`` text; null otherwise.
 
-    The text is read field by field (``try_make_timestamp_ntz``), so no session
-    time zone is ever applied: 02:30 on a daylight-saving night stays 02:30,
-    and an impossible date such as February 30 gives null.
+    After the layout check the fields sit at fixed positions and are read
+    with ``substring``; ``try_make_timestamp_ntz`` applies no session time
+    zone (02:30 on a daylight-saving night stays 02:30) and gives null for an
+    impossible date such as February 30.
     """
-    parts = F.regexp_extract_all(v, F.lit(r"(\d+)"), 1)
-    made = F.try_make_timestamp_ntz(
-        parts[0].cast("int"), parts[1].cast("int"), parts[2].cast("int"),
-        parts[3].cast("int"), parts[4].cast("int"), parts[5].cast("int"),
-    )
+    def part(pos: int, length: int) -> Column:
+        return F.substring(v, pos, length).cast("int")
+
+    made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
     return F.when(v.rlike(TIMESTAMP_PATTERN), made)
 
 
@@ -86,8 +95,9 @@ def valid_timestamp_text(v: Column) -> Column:
 
 
 def headers(lines: DataFrame, columns: list[str] = RAW_TAXI_COLUMNS) -> DataFrame:
-    """One row per file: its header names from line 1 and, for every declared
-    column, its 1-based position in that header (0 when absent).
+    """One row per file: its header names from line 1, the 1-based position
+    of every declared column in that header (0 when absent), and whether the
+    header names only declared columns.
 
     Positions are worked out once per file here, not once per line.
     """
@@ -96,6 +106,7 @@ def headers(lines: DataFrame, columns: list[str] = RAW_TAXI_COLUMNS) -> DataFram
         "source_file",
         header.alias("header"),
         F.struct(*[F.array_position(header, F.lit(c)).cast("int").alias(c) for c in columns]).alias("pos"),
+        F.coalesce(F.forall(header, lambda h: h.isin(*columns)), F.lit(False)).alias("known"),
     )
 
 
@@ -115,7 +126,8 @@ def with_header(lines: DataFrame, columns: list[str] = RAW_TAXI_COLUMNS) -> Data
 
 
 def _field_checks(header: Column, fields: Column) -> tuple[Column, Column]:
-    """(any bad timestamp, any bad number) over the zipped header and fields."""
+    """(any bad timestamp, any bad number) over the zipped header and fields:
+    the general check, used for headers that name undeclared columns."""
     zipped = F.arrays_zip(header.alias("h"), fields.alias("v"))
 
     def bad_ts(s: Column) -> Column:
@@ -131,26 +143,68 @@ def _field_checks(header: Column, fields: Column) -> tuple[Column, Column]:
     return F.exists(zipped, bad_ts), F.exists(zipped, bad_number)
 
 
+def _any(conditions: list[Column]) -> Column:
+    out = F.lit(False)
+    for c in conditions:
+        out = out | F.coalesce(c, F.lit(False))
+    return out
+
+
+def text_column(name: str) -> str:
+    return f"_t_{name}"
+
+
+def parsed_column(name: str) -> str:
+    return f"_v_{name}"
+
+
 def validated(lines: DataFrame, columns: list[str] = RAW_TAXI_COLUMNS) -> DataFrame:
     """Every non-empty data line with ``accepted`` and the first failing
-    ``reason`` ('field_count', then 'timestamp', then 'number')."""
+    ``reason`` ('field_count', then 'timestamp', then 'number').
+
+    The text of every declared column is extracted once (``_t_<name>``),
+    timestamps are parsed once (``_v_<name>``), and both are checked with
+    plain column expressions, which stay in generated code; ``bind_declared``
+    types the same texts and reuses the parsed timestamps.  Lines of a file whose
+    header names undeclared columns get the general check over all fields.
+    """
     df = with_header(lines, columns)
+    ts_cols = [c for c in columns if _is_timestamp_name(c)]
+    num_cols = [c for c in columns if not _is_timestamp_name(c) and c not in TEXT_COLUMNS]
+    texts = df.select("*", *[field_value(c).alias(text_column(c)) for c in columns])
+    texts = texts.select("*", *[parse_timestamp_text(F.col(text_column(c))).alias(parsed_column(c)) for c in ts_cols])
     count_ok = F.coalesce(F.size("fields") == F.size("header"), F.lit(False))
-    bad_ts, bad_num = _field_checks(F.col("header"), F.col("fields"))
+    known_ts = _any([F.col(text_column(c)).isNotNull() & F.col(parsed_column(c)).isNull() for c in ts_cols])
+    known_num = _any(
+        [
+            F.col(text_column(c)).isNotNull()
+            & ~F.col(text_column(c)).rlike(WHOLE_PATTERN if c in WHOLE_NUMBER_COLUMNS else NUMBER_PATTERN)
+            for c in num_cols
+        ]
+    )
+    any_ts, any_num = _field_checks(F.col("header"), F.col("fields"))
+    known = F.coalesce(F.col("known"), F.lit(False))
     reason = (
         F.when(~count_ok, F.lit("field_count"))
-        .when(bad_ts, F.lit("timestamp"))
-        .when(bad_num, F.lit("number"))
+        .when(F.when(known, known_ts).otherwise(any_ts), F.lit("timestamp"))
+        .when(F.when(known, known_num).otherwise(any_num), F.lit("number"))
     )
-    return df.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return texts.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+
+
+def without_null_markers(v: Column) -> Column:
+    """Null for the null markers ('' and 'NA'), the text otherwise."""
+    out = v
+    for marker in NULL_MARKERS:
+        out = F.nullif(out, F.lit(marker))
+    return out
 
 
 def field_value(name: str) -> Column:
     """Text of the field named ``name`` in the line's header; null when the
     header lacks it or the value is a null marker.  Needs ``pos`` from
     ``with_header`` (built with ``name`` among its columns)."""
-    v = F.try_element_at(F.col("fields"), F.nullif(F.col(f"pos.{name}"), F.lit(0)))
-    return F.when(~_is_null_marker(v), v)
+    return without_null_markers(F.try_element_at(F.col("fields"), F.nullif(F.col(f"pos.{name}"), F.lit(0))))
 
 
 def typed_text(v: Column, dtype) -> Column:
@@ -161,7 +215,9 @@ def typed_text(v: Column, dtype) -> Column:
     if simple == "string":
         return v
     if simple in ("int", "bigint"):
-        return F.regexp_replace(v, r"\.0*$", "").try_cast(dtype)
+        # Validated whole numbers ("1", "1.0") are exact in a double; an
+        # out-of-range value gives null instead of an error.
+        return v.try_cast("double").try_cast(dtype)
     return v.try_cast(dtype)
 
 
@@ -173,16 +229,20 @@ def bind_declared(
 ) -> DataFrame:
     """Typed rows of the declared schema, bound by header name.
 
-    Field texts are projected first and typed in a second projection, so each
-    text is extracted once per line.  Every row of ``checked`` is kept; filter
-    on ``accepted`` first to keep only accepted lines.
+    Uses the field texts ``validated`` already extracted; every row of
+    ``checked`` is kept, so filter on ``accepted`` first to keep only
+    accepted lines.
     """
     types = types or {}
-    texts = checked.select(*keep, *[field_value(c).alias(f"_t_{c}") for c in columns])
-    return texts.select(
-        *[typed_text(F.col(f"_t_{c}"), types.get(c) or raw_declared_type(c)).alias(c) for c in columns],
-        *keep,
-    )
+
+    def typed(c: str) -> Column:
+        dtype = types.get(c) or raw_declared_type(c)
+        if dtype.simpleString() == "timestamp_ntz" and parsed_column(c) in checked.columns:
+            return F.col(parsed_column(c))
+        text = F.col(text_column(c)) if text_column(c) in checked.columns else field_value(c)
+        return typed_text(text, dtype)
+
+    return checked.select(*[typed(c).alias(c) for c in columns], *keep)
 
 
 def file_period(source_file: str | Column = "source_file") -> tuple[Column, Column, Column]:
