@@ -120,3 +120,20 @@ def test_raw_to_report_counts_only_accepted(spark, data_root, tmp_root):
     trips = spark.read.parquet(f"{root}/lake").count()
     assert trips == accepted
     assert report.agg(F.sum(F.col("revenue_monthly_fare").isNotNull().cast("int"))).first()[0] > 0
+
+
+def test_split_matches_plain_python_on_random_lines(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Made-up lines for the test: random mixes of commas, quotes and text.
+    line = st.text(alphabet=st.sampled_from(['a', 'b', '1', '.', ' ', ',', '"', 'N']), max_size=30)
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(line, min_size=200, max_size=200))
+    def check(lines):
+        df = spark.createDataFrame([(x,) for x in lines], "line string")
+        got = [r[0] for r in df.select(rawcsv.split_fields(F.col("line"))).collect()]
+        assert got == [rawref.split(x) for x in lines]
+
+    check()
