@@ -137,3 +137,27 @@ def test_split_matches_plain_python_on_random_lines(spark):
         assert got == [rawref.split(x) for x in lines]
 
     check()
+
+
+def test_validation_matches_plain_python_on_random_lines(spark):
+    import random
+
+    # Made-up field values for the test, valid and deliberately invalid.
+    values = ["", "NA", "1", "1.0", "2.5", "-3", "+.5", "1.", ".", "1e5", "x", '"N"', '"a,b"', "N",
+              "2021-01-02 03:04:05", "2021-02-30 10:00:00", "2021-1-2 03:04:05", '"2021-01-02 03:04:05"']
+    header = HEADER.split(",")
+    rng = random.Random(11)
+    lines = [(FILE, 1, HEADER)]
+    for n in range(2, 1500):
+        width = len(header) + rng.choice([0, 0, 0, 0, -1, 1])
+        lines.append((FILE, n, ",".join(rng.choice(values) for _ in range(max(width, 1)))))
+    other = FILE.replace("2021_03", "2021_04").replace("/03/", "/04/")
+    lines.append((other, 1, HEADER + ",surcharge_note"))
+    for n in range(2, 400):
+        lines.append((other, n, ",".join(rng.choice(values) for _ in range(len(header) + 1))))
+    df = spark.createDataFrame(lines, "source_file string, line_number bigint, line string")
+    got = Counter(tuple(r) for r in raw.raw_line_validation(df).collect())
+    assert got == Counter(rawref.validate(lines))
+    typed = {(r.source_file, r.line_number) for r in raw.declared_schema_read(df).collect()}
+    accepted = {(f, n) for f, n, ok, _ in rawref.validate(lines) if ok}
+    assert typed == accepted
