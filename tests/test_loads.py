@@ -90,3 +90,19 @@ def test_backfill_files_isolates_a_corrupt_period(spark, tmp_root):
     assert status[2].status == "failed" and status[2].rows_loaded is None
     assert status[3].status == "missing"
     assert spark.read.parquet(f"{root}/lake").count() == 2
+
+
+def test_zone_conversion_refuses_existing_target(spark, tmp_root):
+    from triplake.plans.ingest import zones_to_parquet
+
+    # Made-up zone rows for the test, with trailing spaces and an empty field.
+    path = os.path.join(tmp_root, "zones.csv")
+    with open(path, "w") as f:
+        f.write("LocationID,Borough,Zone,service_zone\n1,Northmere,Roslor Gardens  ,Core Zone\n2,,Berul Park,\n")
+    out = os.path.join(tmp_root, "zones_pq")
+    zones_to_parquet(spark, path, out)
+    assert os.path.exists(os.path.join(out, "_SUCCESS"))
+    rows = {r.LocationID: r for r in spark.read.parquet(out).collect()}
+    assert rows["1"].Zone == "Roslor Gardens  " and rows["2"].Borough is None
+    with pytest.raises(Exception):
+        zones_to_parquet(spark, path, out)
