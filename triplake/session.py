@@ -25,6 +25,9 @@ DEFAULT_CONF = {
     # them to the advisory size; skewed partitions are split.
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "2000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Parquet and plain-text splits of 256 MB: about 400,000 scan tasks per
+    # 100 TB, each small enough for one executor core's memory.
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 
