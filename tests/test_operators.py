@@ -123,3 +123,27 @@ def test_backfill_records_attempts_and_status(spark, data_root, tmp_root):
     assert Counter(tuple(r) for r in spark.read.parquet(f"{root}/status").collect()) == Counter(
         tuple(r) for r in load_status(ledger).collect()
     )
+
+
+def test_pending_periods_window_bounds(spark):
+    from triplake.operators.ledger import pending_periods
+
+    now = dt.datetime(2022, 1, 10, 12, 0, 0)
+    # Made-up manifest and ledger rows for the test.
+    manifest = spark.createDataFrame(
+        [("yellow", 2021, m, f"u{m}") for m in (1, 2, 3, 4, 5)] + [("yellow", 2021, 1, "u1"), ("Yellow", 2021, 6, "u6")],
+        "service_type string, year int, month int, url string",
+    )
+    ledger = spark.createDataFrame(
+        [
+            ("yellow", 2021, 1, "success", 10, dt.datetime(2022, 1, 10, 12, 0, 0)),
+            ("yellow", 2021, 2, "success", 10, dt.datetime(2022, 1, 9, 12, 0, 0)),
+            ("yellow", 2021, 3, "success", 10, dt.datetime(2022, 1, 9, 12, 0, 1)),
+            ("yellow", 2021, 4, "failed", None, dt.datetime(2022, 1, 10, 11, 0, 0)),
+            ("yellow", 2021, 5, "success", 10, dt.datetime(2022, 1, 10, 12, 0, 1)),
+            ("yellow", 2021, 6, "success", 10, dt.datetime(2022, 1, 10, 11, 0, 0)),
+        ],
+        "service_type string, year int, month int, status string, row_count bigint, loaded_at timestamp_ntz",
+    )
+    got = sorted((r.service_type, r.month) for r in pending_periods(manifest, ledger, now).collect())
+    assert got == [("Yellow", 6), ("yellow", 2), ("yellow", 4), ("yellow", 5)]
