@@ -147,3 +147,22 @@ def test_pending_periods_window_bounds(spark):
     )
     got = sorted((r.service_type, r.month) for r in pending_periods(manifest, ledger, now).collect())
     assert got == [("Yellow", 6), ("yellow", 2), ("yellow", 4), ("yellow", 5)]
+
+
+def test_load_status_ties_and_repeats(spark):
+    t = dt.datetime(2022, 1, 5, 8, 0, 0)
+    # Made-up ledger rows for the test.
+    ledger = spark.createDataFrame(
+        [
+            ("green", 2020, 1, "failed", None, t),
+            ("green", 2020, 1, "success", 7, t),
+            ("green", 2020, 1, "skipped", 0, t),
+            ("green", 2020, 2, "success", 5, t),
+            ("green", 2020, 2, "success", 5, t),
+            ("green", 2020, 2, "failed", None, t + dt.timedelta(seconds=1)),
+            ("green", 2020, 3, "skipped", 0, t),
+        ],
+        "service_type string, year int, month int, status string, row_count bigint, loaded_at timestamp_ntz",
+    )
+    got = {r.month: (r.status, r.row_count, r.attempts) for r in load_status(ledger).collect()}
+    assert got == {1: ("success", 7, 3), 2: ("failed", None, 2), 3: ("skipped", 0, 1)}
