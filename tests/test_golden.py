@@ -182,3 +182,16 @@ def test_nan_counts_as_missing_in_sums_and_means(spark):
     df = spark.createDataFrame([(1.25,), (float("nan"),), (None,), (2.75,)], "x double")
     row = df.agg(exact_sum("x").alias("s"), exact_mean("x").alias("m")).first()
     assert row.s == 4.0 and row.m == 2.0
+
+
+def test_profile_quartiles_with_a_hot_value(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    # Made-up values for the test: one value holds a third of all rows.
+    values = np.concatenate([np.full(4000, 7.25), rng.normal(20, 9, 8000).round(2)])
+    rng.shuffle(values)
+    df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(17)
+    row = numeric_profile(df).collect()[0]
+    assert [row.p25, row.p50, row.p75] == pytest.approx(list(np.quantile(values, [0.25, 0.5, 0.75])), abs=1e-9)
+    assert row["count"] == len(values) and row["min"] == values.min() and row["max"] == values.max()
