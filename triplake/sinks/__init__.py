@@ -1,0 +1 @@
+"""Writers: single-file reports, period-partitioned lakes and tables."""

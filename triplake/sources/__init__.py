@@ -1,0 +1 @@
+"""Readers: Parquet tables, CSV variants, raw CSV lines and URL fetching."""

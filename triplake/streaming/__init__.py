@@ -1,0 +1 @@
+"""Structured Streaming jobs: file ingest into the lake and a live revenue report."""
