@@ -166,3 +166,18 @@ def test_load_status_ties_and_repeats(spark):
     )
     got = {r.month: (r.status, r.row_count, r.attempts) for r in load_status(ledger).collect()}
     assert got == {1: ("success", 7, 3), 2: ("failed", None, 2), 3: ("skipped", 0, 1)}
+
+
+def test_outcomes_become_ledger_attempts(spark):
+    from triplake.operators.ledger import attempts_from_outcomes
+    from triplake.plans.ingest import period_of_url
+
+    outcomes = spark.createDataFrame(
+        [("yellow", 2021, 1, "loaded", 12, 0), ("green", 2021, 8, "missing", None, None), ("green", 2021, 9, "failed", None, None)],
+        "service_type string, year int, month int, status string, rows_loaded bigint, rows_rejected bigint",
+    )
+    at = dt.datetime(2022, 1, 3, 4, 5, 6)
+    got = {r.month: (r.status, r.row_count, r.loaded_at) for r in attempts_from_outcomes(outcomes, at).collect()}
+    assert got == {1: ("success", 12, at), 8: ("skipped", 0, at), 9: ("failed", None, at)}
+    assert period_of_url("https://host/releases/green/green_tripdata_2021-08.csv.gz") == (2021, 8)
+    assert period_of_url("https://host/other.csv") == (0, 0)
