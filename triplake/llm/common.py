@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triplake.session import shared_root
+from triplake.session import fresh_dir
 
 #: Words are runs of anything but ASCII white space.
 WHITE = " \t\n\x0b\x0c\r"
@@ -38,9 +38,14 @@ def free_name(df: DataFrame, base: str) -> str:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the cluster's shared checkpoint folder."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` computed once and kept as Parquet in the cluster's shared folder.
+
+    The table survives lost executors, and its file sizes tell the optimizer how
+    large it is; a checkpointed plan would keep the estimates of what it came from.
+    """
+    path = fresh_dir(df.sparkSession, "corpus-step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
