@@ -17,7 +17,7 @@ from triplake.llm.common import SPACES, WHITE, broadcast_if_small, free_name, st
 SHARE = 1.5
 MAX_PASSES = 2
 #: Rows whose words one task adds up in order; the number of such blocks grows with the input.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 4_000
 #: Steps of virtual time in which the cut is searched before it is placed exactly.
 STEPS = 1 << 14
 
