@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.llm.common import stored
+from triplake.llm.common import let, stored
 
 
 def scramble(node: Column) -> Column:
@@ -14,13 +17,15 @@ def scramble(node: Column) -> Column:
     Nodes are merged towards the smallest id next to them.  Scrambled ids make
     the chains of such merges short, also where ids follow a path in order.
     """
-    for _ in range(2):
-        node = node.bitwiseXOR(F.shiftleft(node, 13))
-        node = node.bitwiseXOR(F.shiftrightunsigned(node, 7))
-        node = node.bitwiseXOR(F.shiftleft(node, 17))
+    for shift, bits in ((F.shiftleft, 13), (F.shiftrightunsigned, 7), (F.shiftleft, 17)) * 2:
+        node = let(node, partial(_mix, shift, bits))
     return node
 
 
+def _mix(shift: Callable[[Column, int], Column], bits: int, node: Column) -> Column:
+    return node.bitwiseXOR(shift(node, bits))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of the two-column table of 64-bit ids.
 

@@ -32,9 +32,13 @@ def path_of(url: Column) -> Column:
 
 
 def page_key(url: Column) -> Column:
-    """64-bit name of the page that a URL shows: scheme, a leading ``www.``, a last slash and fragment do not count."""
+    """64-bit name of the page that a URL shows: scheme, a leading ``www.``, a last slash and fragment do not count.
+
+    Null for text that is no URL.
+    """
     query = F.regexp_extract(url, r"\?[^#]*", 0)
-    return F.xxhash64(F.regexp_replace(host_of(url), r"^www\.", ""), F.regexp_replace(path_of(url), "/$", ""), query)
+    key = F.xxhash64(F.regexp_replace(host_of(url), r"^www\.", ""), F.regexp_replace(path_of(url), "/$", ""), query)
+    return F.when(host_of(url) != "", key)
 
 
 def page_links(pages: DataFrame) -> DataFrame:
