@@ -14,7 +14,7 @@ from pyarrow import fs
 
 def grouped(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct keys in order, and the sum of each value per key."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.array([], int)
     return keys[starts], *(np.add.reduceat(v[order], starts) if len(keys) else v for v in values)
@@ -22,7 +22,8 @@ def grouped(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def dealt(shard: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
     """The rows of some arrays by shard."""
-    order = np.argsort(shard, kind="stable")
+    # Numbers of 16 bits are sorted in linear time.
+    order = np.argsort(shard.astype(np.uint16) if len(shard) and shard.max() < 1 << 16 else shard, kind="stable")
     shard, columns = shard[order], [c[order] for c in columns]
     cuts = np.r_[0, np.flatnonzero(shard[1:] != shard[:-1]) + 1, len(shard)]
     for a, b in zip(cuts[:-1], cuts[1:]):

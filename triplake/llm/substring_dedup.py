@@ -93,11 +93,14 @@ def shared_anchors(texts: DataFrame, shards: int, store: ArrayStore) -> dict[int
     def anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, _, text, ends in text_batches(frames):
             hashes, doc, _, _ = anchor_runs(text, ends)
-            order = np.argsort(hashes, kind="stable")
+            if not len(hashes):
+                continue
+            order = np.argsort(hashes)
             hashes, doc = hashes[order], doc[order]
-            starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else order
-            several = doc[starts] != doc[np.r_[starts[1:], len(doc)] - 1] if len(hashes) else order
-            sent = np.r_[hashes[starts], hashes[starts][several.astype(bool)]]
+            starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+            several = np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)
+            # Anchors that come twice are shared.
+            sent = np.r_[hashes[starts], hashes[starts][several]]
             yield pd.DataFrame([(s, h.tobytes()) for s, (h,) in dealt(sent % U(shards), sent)], columns=["shard", "anchors"])
 
     def keep(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:

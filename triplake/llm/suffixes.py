@@ -93,7 +93,7 @@ def sort_names(names: np.ndarray, reach: int, step: int = 1) -> np.ndarray:
     following = np.zeros_like(names)
     following[:-step] = names[step:] + 1
     both = names * (top + 1) + following
-    order = np.argsort(both, kind="stable")
+    order = np.argsort(both)
     ranks = np.empty_like(names)
     ranks[order] = np.cumsum(np.r_[0, both[order][1:] != both[order][:-1]])
     return sort_names(ranks, reach, 2 * step)
@@ -122,7 +122,7 @@ def suffix_array(text: bytes, depth: int) -> np.ndarray:
     names[place[order]] = name_substrings(byte_words(text), order, length[place[order]])
     # Each LMS substring moves on by two bytes or more.
     ranks = sort_names(names, depth // 2 + 1)
-    return np.r_[len(t) - 1, induce(t, lms[np.argsort(ranks, kind="stable")], smaller, 256)]
+    return np.r_[len(t) - 1, induce(t, lms[np.argsort(ranks)], smaller, 256)]
 
 
 def byte_words(text: bytes) -> np.ndarray:
