@@ -46,7 +46,7 @@ def rows_of(values, digits: int | None = None) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in values)
 
 
-def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, digits: int | None = None) -> tuple[bool, str]:
+def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, digits: int | None = 10) -> tuple[bool, str]:
     """Compare as multisets; ``digits`` rounds floats to that many significant digits."""
     spark_rows = [tuple(r) for r in spark_df.collect()]
     rel = con.sql(sql)

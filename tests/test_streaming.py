@@ -7,6 +7,7 @@ import gzip
 import os
 from collections import Counter
 
+from compare import rows_of
 from triplake.operators.harmonize import harmonized_trips
 from triplake.operators.revenue import monthly_revenue
 from triplake.schemas import YELLOW
@@ -57,6 +58,7 @@ def test_revenue_stream_matches_batch_report(spark, data_root, tmp_root):
     for _ in range(2):
         start_revenue_stream(spark, f"{root}/in/yellow", f"{root}/in/green", yellow.schema, green.schema,
                              f"{root}/report", f"{root}/checkpoint", max_files_per_trigger=1).awaitTermination()
-    streamed = Counter(tuple(r) for r in spark.read.parquet(f"{root}/report").collect())
-    batch = Counter(tuple(r) for r in monthly_revenue(harmonized_trips(yellow, green)).collect())
+    # Sums of doubles differ in the last digits with the order of the rows.
+    streamed = rows_of(spark.read.parquet(f"{root}/report").collect(), digits=10)
+    batch = rows_of(monthly_revenue(harmonized_trips(yellow, green)).collect(), digits=10)
     assert streamed == batch

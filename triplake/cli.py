@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     w.add_argument("--lake", required=True)
 
     lt = sub.add_parser("lake-to-table", help="lake periods, missing passengers filled, appended to a table")
+    lt.add_argument("--color", default="yellow")
     lt.add_argument("--lake", required=True)
     lt.add_argument("--years", nargs="+", type=int, required=True)
     lt.add_argument("--months", nargs="+", type=int, default=[1])
@@ -86,7 +87,8 @@ def main(argv: list[str] | None = None) -> None:
 
         files = spark.read.text(args.raw).inputFiles()
         status = backfill_files(spark, files, args.lake, args.quarantine, args.services, args.years, args.months)
-        status.orderBy("service_type", "year", "month").show(1000, truncate=False)
+        for period in status.orderBy("service_type", "year", "month").toLocalIterator():
+            print(*period)
     elif args.command == "web-to-lake":
         from triplake.plans.web_to_lake import web_to_lake
 
@@ -95,7 +97,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "lake-to-table":
         from triplake.plans.ingest import lake_to_table
 
-        lake_to_table(spark, args.lake, args.years, args.months, args.table)
+        lake_to_table(spark, args.lake, args.years, args.months, args.table, color=args.color)
     elif args.command == "zones-to-parquet":
         from triplake.plans.ingest import zones_to_parquet
 

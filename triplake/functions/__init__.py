@@ -2,8 +2,6 @@
 
 from triplake.functions.columns import (
     date_of,
-    exact_mean,
-    exact_sum,
     hour_start,
     list_sum,
     month_start,
@@ -12,8 +10,6 @@ from triplake.functions.columns import (
 
 __all__ = [
     "date_of",
-    "exact_mean",
-    "exact_sum",
     "hour_start",
     "list_sum",
     "month_start",

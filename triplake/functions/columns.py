@@ -9,40 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money and distances are summed as whole hundredths (cents, hundredths of a
-# mile) in 64-bit integers: the sum is exact, does not depend on the order in
-# which partitions are combined, and stays on Spark's fast integer path.
-# Published values carry two decimals; a finer value is rounded to the
-# nearest hundredth before summing.
-UNITS = 100
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def hundredths(c: str | Column) -> Column:
-    """A value in whole hundredths (nearest, halves up) as a long; NaN is
-    treated as missing."""
-    x = _col(c).cast("double")
-    return F.floor(F.nanvl(x, F.lit(None).cast("double")) * UNITS + 0.5)
-
-
-def exact_sum(c: str | Column) -> Column:
-    """Sum of a double column, computed exactly in hundredths and returned as
-    a double.  Null when every value is null, like ``sum``."""
-    return F.sum(hundredths(c)).cast("double") / float(UNITS)
-
-
-def exact_mean(c: str | Column) -> Column:
-    """Mean of the non-null values: the exact sum divided by their count.
-
-    Null when every value is null.
-    """
-    h = hundredths(c)
-    return F.try_divide(F.sum(h).cast("double"), (F.count(h) * UNITS).cast("double"))
-
-
 def month_start(c: str | Column) -> Column:
     """First instant of the month of a zone-less timestamp, as timestamp_ntz."""
     return F.trunc(F.to_date(_col(c)), "month").cast("timestamp_ntz")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.columns import exact_mean, exact_sum, month_start
+from triplake.functions.columns import month_start
 from triplake.operators.joins import is_small
 
 def _names(zones: DataFrame, prefix: str, columns: dict[str, str]) -> DataFrame:
@@ -72,8 +72,8 @@ def zone_pair_trip_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """
     pairs = trips.groupBy("PULocationID", "DOLocationID").agg(
         F.count(F.lit(1)).alias("trips"),
-        exact_sum("total_amount").alias("total_amount_sum"),
-        exact_mean("trip_distance").alias("avg_trip_distance"),
+        F.sum("total_amount").alias("total_amount_sum"),
+        F.avg("trip_distance").alias("avg_trip_distance"),
     )
     small = is_small(zones)
     out = attach_zone_names(pairs, zones, "PULocationID", {"Zone": "pickup_zone"}, small)
@@ -107,6 +107,6 @@ def borough_monthly_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "borough", month_start("pickup_datetime").alias("month"), "service_type"
     ).agg(
         F.count(F.lit(1)).alias("trips"),
-        exact_sum("fare_amount").alias("fare"),
-        exact_sum("total_amount").alias("total"),
+        F.sum("fare_amount").alias("fare"),
+        F.sum("total_amount").alias("total"),
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.columns import ntz_literal
 from triplake.operators.joins import bounded_broadcast
+from triplake.session import path_exists
 
 PERIOD = ["service_type", "year", "month"]
 STATUS_COLUMNS = ["service_type", "year", "month", "status", "row_count", "loaded_at", "attempts"]
@@ -131,18 +132,18 @@ def attempts_from_outcomes(outcomes: DataFrame, loaded_at: dt.datetime) -> DataF
 
 
 def record_attempts(spark, ledger_path: str, status_path: str, attempts: DataFrame) -> None:
-    """Append attempts to the ledger and upsert them into the status table.
+    """Append attempts to the ledger and bring the status table up to date.
 
-    The merged status is checkpointed before it replaces the table, so the
-    table can be rewritten from a plan that read it.
+    The rows of the periods in ``attempts`` are worked out anew from the whole ledger,
+    so an attempt that is delivered again counts once.  A status table that exists
+    but cannot be read stops the job.  The new table is checkpointed before it
+    replaces the one it was read from.
     """
-    from pyspark.errors import AnalysisException
-
     attempts = attempts.select(*ATTEMPT_COLUMNS).checkpoint(eager=True)
     attempts.write.mode("append").parquet(ledger_path)
-    try:
+    touched = attempts.select(*PERIOD).distinct()
+    merged = load_status(spark.read.parquet(ledger_path).join(touched, PERIOD, "left_semi"))
+    if path_exists(spark, status_path):
         current = spark.read.parquet(status_path).select(*STATUS_COLUMNS)
-        merged = upsert_load_status(current, attempts)
-    except AnalysisException:
-        merged = load_status(attempts)
+        merged = current.join(touched, PERIOD, "left_anti").unionByName(merged.select(*STATUS_COLUMNS))
     merged.checkpoint(eager=True).write.mode("overwrite").parquet(status_path)

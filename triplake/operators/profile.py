@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triplake.functions.columns import UNITS, hundredths
 from triplake.session import shared_root
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -25,18 +24,11 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def _moments(c: str) -> list[Column]:
-    x = hundredths(c)
-    n = F.count(F.col(c))
-    s1 = F.sum(x)
-    s2 = F.sum((x * x).cast(T.DecimalType(38, 0)))
-    # n * sum(x^2) - sum(x)^2 is exact in whole hundredths; only the final
-    # divisions and the square root round.
-    spread = (n.cast(T.DecimalType(20, 0)) * s2 - s1.cast(T.DecimalType(38, 0)) * s1.cast(T.DecimalType(38, 0))).cast("double")
-    variance = F.try_divide(F.try_divide(spread, (n * (n - 1)).cast("double")), F.lit(float(UNITS * UNITS)))
+    x = F.col(c).cast("double")
     return [
-        n.alias(f"{c}__count"),
-        F.try_divide(s1.cast("double"), (n * UNITS).cast("double")).alias(f"{c}__mean"),
-        F.when(n >= 2, F.sqrt(F.greatest(variance, F.lit(0.0)))).alias(f"{c}__std"),
+        F.count(x).alias(f"{c}__count"),
+        F.avg(x).alias(f"{c}__mean"),
+        F.stddev_samp(x).alias(f"{c}__std"),
         F.min(F.col(c)).cast("double").alias(f"{c}__min"),
         F.max(F.col(c)).cast("double").alias(f"{c}__max"),
     ]

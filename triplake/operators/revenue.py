@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.columns import date_of, exact_mean, exact_sum, hour_start, month_start, ntz_literal
+from triplake.functions.columns import date_of, hour_start, month_start, ntz_literal
 
 # Output name of each summed money column in the monthly revenue report.
 REVENUE_SUMS = [
@@ -41,8 +41,8 @@ REVENUE_COLUMNS = (
 
 
 def revenue_aggregates() -> list:
-    return [exact_sum(src).alias(dst) for src, dst in REVENUE_SUMS] + [
-        exact_mean(src).alias(dst) for src, dst in REVENUE_MEANS
+    return [F.sum(src).alias(dst) for src, dst in REVENUE_SUMS] + [
+        F.avg(src).alias(dst) for src, dst in REVENUE_MEANS
     ]
 
 
@@ -70,7 +70,7 @@ def daily_trip_counts(trips: DataFrame) -> DataFrame:
         date_of("pickup_datetime").alias("pickup_date"), F.col("service_type")
     ).agg(
         F.count(F.lit(1)).alias("trips"),
-        exact_sum("total_amount").alias("total_amount_sum"),
+        F.sum("total_amount").alias("total_amount_sum"),
     )
 
 
@@ -93,7 +93,7 @@ def hourly_zone_revenue(
         trips.where(F.col(pickup) >= ntz_literal(start))
         .groupBy(hour_start(pickup).alias("hour"), F.col("PULocationID").alias("zone"))
         .agg(
-            exact_sum("total_amount").alias("amount"),
+            F.sum("total_amount").alias("amount"),
             F.count(F.lit(1)).alias("number_records"),
         )
     )
@@ -101,11 +101,10 @@ def hourly_zone_revenue(
 
 def _revenue_sql(view: str) -> str:
     sums = ",\n       ".join(
-        f"CAST(SUM(floor(CAST({src} AS DOUBLE) * 100 + 0.5)) AS DOUBLE) / 100.0 AS {dst}" for src, dst in REVENUE_SUMS
+        f"SUM({src}) AS {dst}" for src, dst in REVENUE_SUMS
     )
     means = ",\n       ".join(
-        f"try_divide(CAST(SUM(floor(CAST({src} AS DOUBLE) * 100 + 0.5)) AS DOUBLE), CAST(COUNT({src}) * 100 AS DOUBLE)) AS {dst}"
-        for src, dst in REVENUE_MEANS
+        f"AVG({src}) AS {dst}" for src, dst in REVENUE_MEANS
     )
     return f"""
 SELECT PULocationID AS revenue_zone,
@@ -138,7 +137,7 @@ def monthly_tip_share(trips: DataFrame) -> DataFrame:
         "service_type", month_start("pickup_datetime").alias("month"), "payment_type"
     ).agg(
         F.count(F.lit(1)).alias("trips"),
-        exact_sum("fare_amount").alias("fare"),
-        exact_sum("tip_amount").alias("tips"),
+        F.sum("fare_amount").alias("fare"),
+        F.sum("tip_amount").alias("tips"),
     )
     return out.withColumn("tip_share", F.when(F.col("fare") != 0, F.col("tips") / F.col("fare")))

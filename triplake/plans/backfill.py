@@ -24,7 +24,7 @@ from triplake.operators.harmonize import harmonize_feed, union_feeds
 from triplake.operators.ledger import attempts_from_outcomes, record_attempts
 from triplake.operators.revenue import monthly_revenue
 from triplake.schemas import GREEN, RAW_TAXI_COLUMNS, YELLOW
-from triplake.session import fresh_dir, shared_root
+from triplake.session import fresh_dir, path_exists, shared_root
 from triplake.sinks.files import LAKE_PARTITIONS, write_periods, write_single_file_report
 from triplake.sources import rawcsv
 from triplake.sources.tables import read_table
@@ -48,20 +48,22 @@ def requested_periods(
     """Periods to load.  Missing lists default to every service and year
     named by the files and every month of those years."""
     spark = lines.sparkSession
+    services = services if services is not None or years is None else [YELLOW.name, GREEN.name]
     if services is not None and years is not None:
         base = spark.range(1).select(F.explode(_list(services)).alias("service_type"))
         base = base.select("service_type", F.explode(_list(years)).alias("year"))
     else:
         svc, year, _ = rawcsv.file_period("source_file")
         named = lines.where(F.col("line_number") == 1).select(svc.alias("service_type"), year.alias("year"))
-        if services is not None:
-            named = named.where(F.col("service_type").isin(*services))
-        if years is not None:
-            named = named.where(F.col("year").isin(*years))
         spans = named.groupBy("service_type").agg(F.min("year").alias("y0"), F.max("year").alias("y1"))
+        if services is not None:
+            # A requested service without files is asked for in the years of all files.
+            asked = spark.range(1).select(F.explode(_list(services)).alias("service_type"))
+            whole = named.agg(F.min("year"), F.max("year")).first()
+            spans = asked.join(spans, "service_type", "left").select(
+                "service_type", *(F.coalesce(c, F.lit(y)).alias(c) for c, y in zip(("y0", "y1"), whole))
+            ).where("y0 IS NOT NULL")
         base = spans.select("service_type", F.explode(F.sequence("y0", "y1")).alias("year"))
-        if years is not None:
-            base = base.where(F.col("year").isin(*years))
     month_list = _list(months) if months is not None else F.sequence(F.lit(1), F.lit(12))
     return (
         base.select("service_type", F.col("year").cast("int").alias("year"), F.explode(month_list).alias("month"))
@@ -128,7 +130,22 @@ def backfill(
         "rows_loaded",
         "rows_rejected",
     )
-    return status.select(*STATUS_COLUMNS)
+    status = status.select(*STATUS_COLUMNS).checkpoint(eager=True)
+    clear_periods(lake, lake_root, status.where("status = 'loaded' AND rows_loaded = 0"))
+    clear_periods(rejected, quarantine_root, status.where("status = 'loaded' AND rows_rejected = 0"))
+    return status
+
+
+def clear_periods(rows: DataFrame, root: str, periods: DataFrame) -> None:
+    """Replace what an earlier load left for ``periods`` with no rows.
+
+    A write replaces only the periods it has rows for; these had none this time.
+    """
+    spark = rows.sparkSession
+    for period in periods.select(*LAKE_PARTITIONS).collect():
+        folder = root.rstrip("/") + "".join(f"/{c}={period[c]}" for c in LAKE_PARTITIONS)
+        if path_exists(spark, folder):
+            rows.drop(*LAKE_PARTITIONS).limit(0).write.mode("overwrite").parquet(folder)
 
 
 def backfill_and_record(
@@ -175,7 +192,7 @@ def backfill_files(
     try:
         return backfill(read_text_lines(spark, paths), lake_root, quarantine_root, services, years, months).checkpoint(eager=True)
     except Exception as exc:  # an unreadable file; retried period by period below
-        log.warning("loading all files at once failed (%s); loading period by period", str(exc)[:300])
+        log.warning("loading all files at once failed (%s); loading period by period", exc)
 
     by_period: dict[tuple[str, int, int], list[str]] = {}
     for path in paths:
@@ -198,7 +215,7 @@ def backfill_files(
             part = backfill(read_text_lines(spark, files), lake_root, quarantine_root, [svc], [y], [m]).collect()
             results.extend(tuple(r) for r in part)
         except Exception as exc:  # this period's files cannot be read
-            log.warning("period %s %d-%02d failed: %s", svc, y, m, str(exc)[:300])
+            log.warning("period %s %d-%02d failed: %s", svc, y, m, exc)
             results.append((svc, y, m, "failed", None, None))
     return spark.createDataFrame(results, STATUS_SCHEMA)
 

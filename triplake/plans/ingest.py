@@ -13,10 +13,12 @@ from triplake.operators.clean import drop_zero_passengers_audited, fill_missing_
 from triplake.operators.harmonize import harmonized_trips
 from triplake.operators.revenue import monthly_revenue
 from triplake.plans.lake import scan_periods
+from triplake.plans.web_to_lake import lake_file
 from triplake.schemas import ZONE_COLUMN_NAMES, ServiceSpec
+from triplake.session import path_exists
 from triplake.sinks import tables
 from triplake.sinks.files import write_new_parquet
-from triplake.sources.csv import cast_by_name, read_csv_declared, read_csv_headerless, read_csv_text, with_file_row_index
+from triplake.sources.csv import read_csv_declared, read_csv_headerless, read_csv_text, read_trip_csv
 
 log = logging.getLogger(__name__)
 
@@ -48,23 +50,43 @@ def read_csv_with_row_index(spark: SparkSession, csv_paths: str | list[str], spe
     """Monthly trip CSV bound to ``spec`` by header name, plus ``index``: each
     row's zero-based position among its file's data rows, counting on across
     input splits."""
-    indexed = with_file_row_index(read_csv_text(spark, csv_paths), "index")
-    typed, _ = cast_by_name(indexed, spec.struct())
-    return typed.select(*spec.column_names, "index")
+    return read_trip_csv(spark, csv_paths, spec, index="index").drop("_file")
 
 
 def lake_to_table(
-    spark: SparkSession, lake_root: str, years: list[int], months: list[int], table: str
+    spark: SparkSession,
+    lake_root: str,
+    years: list[int],
+    months: list[int],
+    table: str,
+    color: str = "yellow",
+    fmt: str | None = None,
+    options: dict[str, str] | None = None,
 ) -> tuple[DataFrame, object, object]:
-    """Read only the requested lake periods, fill missing passenger counts
-    with 0 and append the rows to an existing table.
+    """Read one service's requested lake periods, fill missing passenger counts
+    with 0 and append the rows to a table.
+
+    The lake holds either partition folders or the monthly files that the web load
+    writes; of a lake that mixes services only ``color`` is read.  ``fmt`` and
+    ``options`` name a warehouse connector; without them the table is a catalog table
+    that must exist.
 
     Returns the appended rows (as written) and the before and after
     observations of the missing counts, available once the append ran.
     """
-    periods = scan_periods(spark, lake_root, years, months).drop("year", "month")
+    monthly = [lake_file(lake_root, color, y, m) for y in years for m in months]
+    monthly = [path for path in monthly if path_exists(spark, path)]
+    if monthly:
+        periods = spark.read.parquet(*monthly)
+    else:
+        periods = scan_periods(spark, lake_root, years, months).drop("year", "month")
+        if "service_type" in periods.columns:
+            periods = periods.where(F.col("service_type") == color).drop("service_type")
     filled, before, after = fill_missing_passengers_audited(periods)
-    tables.append_table(filled, table)
+    if fmt:
+        filled.write.format(fmt).options(**(options or {})).option("table", table).mode("append").save()
+    else:
+        tables.append_table(filled, table)
     log.info("missing passenger counts before %s after %s", before.get, after.get)
     return filled, before, after
 
@@ -101,8 +123,7 @@ def csv_to_database(
     if row_index:
         rows = read_csv_with_row_index(spark, csv_path, spec)
     else:
-        typed, _ = cast_by_name(read_csv_text(spark, csv_path), spec.struct())
-        rows = typed.select(*spec.column_names)
+        rows = read_trip_csv(spark, csv_path, spec).drop("_file")
     if drop_zero_passenger_trips:
         rows, before, after = drop_zero_passengers_audited(rows)
     if jdbc_url:

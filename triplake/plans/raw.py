@@ -83,19 +83,21 @@ def parse_trip_timestamps(lines: DataFrame, strict: bool = False) -> DataFrame:
     pickup = rawcsv.parse_timestamp_text(pickup_text)
     dropoff = rawcsv.parse_timestamp_text(dropoff_text)
     malformed = (pickup_text.isNotNull() & pickup.isNull()) | (dropoff_text.isNotNull() & dropoff.isNull())
-    out = df.select(
+    malformed = F.coalesce(malformed, F.lit(False))
+    if strict:
+        # In the timestamps themselves, so that no choice of columns drops the check.
+        failure = F.raise_error(
+            F.concat(F.lit("malformed timestamp in "), F.col("source_file"), F.lit(" line "), F.col("line_number").cast("string"))
+        )
+        pickup, dropoff = (F.when(malformed, failure.cast("timestamp_ntz")).otherwise(x) for x in (pickup, dropoff))
+        malformed = F.when(malformed, failure.cast("boolean")).otherwise(F.lit(False))
+    return df.select(
         "source_file",
         "line_number",
         pickup.alias("pickup_datetime"),
         dropoff.alias("dropoff_datetime"),
-        F.coalesce(malformed, F.lit(False)).alias("malformed"),
+        malformed.alias("malformed"),
     )
-    if strict:
-        failure = F.raise_error(
-            F.concat(F.lit("malformed timestamp in "), F.col("source_file"), F.lit(" line "), F.col("line_number").cast("string"))
-        )
-        out = out.withColumn("malformed", F.when(F.col("malformed"), failure.cast("boolean")).otherwise(F.lit(False)))
-    return out
 
 
 def declared_schema_read(lines: DataFrame, service: str = "yellow", quarantine_path: str | None = None) -> DataFrame:

@@ -43,25 +43,13 @@ FROM green_trips
 """
 
 
-def _hundredths_sql(c: str) -> str:
-    return f"CAST(floor(CAST({c} AS DOUBLE) * 100 + 0.5) AS BIGINT)"
-
-
-def _exact_sum_sql(c: str) -> str:
-    return f"CAST(SUM({_hundredths_sql(c)}) AS DOUBLE) / 100.0"
-
-
-def _exact_mean_sql(c: str) -> str:
-    return f"CAST(SUM({_hundredths_sql(c)}) AS DOUBLE) / CAST(COUNT({c}) * 100 AS DOUBLE)"
-
-
 MONTHLY_REVENUE_SQL = f"""
 WITH trips AS ({HARMONIZED_TRIPS_SQL})
 SELECT PULocationID AS revenue_zone,
        CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS revenue_month,
        service_type,
-       {", ".join(f"{_exact_sum_sql(src)} AS {dst}" for src, dst in revenue.REVENUE_SUMS)},
-       {", ".join(f"{_exact_mean_sql(src)} AS {dst}" for src, dst in revenue.REVENUE_MEANS)}
+       {", ".join(f"SUM({src}) AS {dst}" for src, dst in revenue.REVENUE_SUMS)},
+       {", ".join(f"AVG({src}) AS {dst}" for src, dst in revenue.REVENUE_MEANS)}
 FROM trips
 GROUP BY 1, 2, 3
 """
@@ -101,8 +89,8 @@ SELECT z.Borough AS borough,
        CAST(date_trunc('month', t.pickup_datetime) AS TIMESTAMP) AS month,
        t.service_type,
        COUNT(*) AS trips,
-       {_exact_sum_sql("t.fare_amount")} AS fare,
-       {_exact_sum_sql("t.total_amount")} AS total
+       SUM(t.fare_amount) AS fare,
+       SUM(t.total_amount) AS total
 FROM trips t LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
 GROUP BY 1, 2, 3
 """
@@ -110,7 +98,7 @@ GROUP BY 1, 2, 3
 HOURLY_ZONE_REVENUE_SQL = f"""
 SELECT CAST(date_trunc('hour', lpep_pickup_datetime) AS TIMESTAMP) AS hour,
        PULocationID AS zone,
-       {_exact_sum_sql("total_amount")} AS amount,
+       SUM(total_amount) AS amount,
        COUNT(*) AS number_records
 FROM green_trips
 WHERE lpep_pickup_datetime >= TIMESTAMP '2020-01-01 00:00:00'
@@ -120,7 +108,7 @@ GROUP BY 1, 2
 DAILY_TRIP_COUNTS_SQL = f"""
 WITH trips AS ({HARMONIZED_TRIPS_SQL})
 SELECT CAST(pickup_datetime AS DATE) AS pickup_date, service_type,
-       COUNT(*) AS trips, {_exact_sum_sql("total_amount")} AS total_amount_sum
+       COUNT(*) AS trips, SUM(total_amount) AS total_amount_sum
 FROM trips GROUP BY 1, 2
 """
 
@@ -137,8 +125,8 @@ ZONE_PAIR_TRIP_COUNTS_SQL = f"""
 WITH trips AS ({HARMONIZED_TRIPS_SQL}),
 pairs AS (
   SELECT PULocationID, DOLocationID, COUNT(*) AS trips,
-         {_exact_sum_sql("total_amount")} AS total_amount_sum,
-         {_exact_mean_sql("trip_distance")} AS avg_trip_distance
+         SUM(total_amount) AS total_amount_sum,
+         AVG(trip_distance) AS avg_trip_distance
   FROM trips GROUP BY 1, 2)
 SELECT p.PULocationID, p.DOLocationID, pz.Zone AS pickup_zone, dz.Zone AS dropoff_zone,
        p.trips, p.total_amount_sum, p.avg_trip_distance
@@ -289,14 +277,8 @@ YELLOW_NUMERIC_COLUMNS = [
 
 
 def _profile_sql_one(c: str) -> str:
-    x = _hundredths_sql(c)
-    n = f"COUNT({c})"
-    s1 = f"CAST(SUM({x}) AS DECIMAL(38,0))"
-    spread = f"CAST(CAST({n} AS DECIMAL(20,0)) * SUM(CAST({x} * {x} AS DECIMAL(38,0))) - {s1} * {s1} AS DOUBLE)"
     return f"""
-SELECT '{c}' AS column_name, {n} AS count,
-       CAST(SUM({x}) AS DOUBLE) / CAST({n} * 100 AS DOUBLE) AS mean,
-       CASE WHEN {n} >= 2 THEN sqrt(greatest({spread} / CAST({n} * ({n} - 1) AS DOUBLE) / 10000.0, 0.0)) END AS std,
+SELECT '{c}' AS column_name, COUNT({c}) AS count, AVG({c}) AS mean, stddev_samp({c}) AS std,
        CAST(MIN({c}) AS DOUBLE) AS min,
        quantile_cont(CAST({c} AS DOUBLE), 0.25) AS p25,
        quantile_cont(CAST({c} AS DOUBLE), 0.5) AS p50,
@@ -537,7 +519,7 @@ MONTHLY_TIP_SHARE_SQL = f"""
 WITH trips AS ({HARMONIZED_TRIPS_SQL}),
 c AS (
   SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS month, payment_type,
-         COUNT(*) AS trips, {_exact_sum_sql("fare_amount")} AS fare, {_exact_sum_sql("tip_amount")} AS tips
+         COUNT(*) AS trips, SUM(fare_amount) AS fare, SUM(tip_amount) AS tips
   FROM trips GROUP BY 1, 2, 3)
 SELECT *, CASE WHEN fare <> 0 THEN tips / fare END AS tip_share FROM c
 """

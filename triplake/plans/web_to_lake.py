@@ -89,7 +89,7 @@ def web_to_lake(
         try:
             status, rows, detail = load_month(spark, row["landed_path"], spec, target)
         except Exception as exc:  # an unreadable month is recorded; the others continue
-            status, rows, detail = "failed", None, f"{type(exc).__name__}: {str(exc)[:300]}"
+            status, rows, detail = "failed", None, f"{type(exc).__name__}: {exc}"
         outcomes.append(PeriodOutcome(row["year"], row["month"], status, rows, target if status == "loaded" else None, detail))
         log.info("%s %d-%02d: %s (%s rows)", color, row["year"], row["month"], status, rows)
     return outcomes

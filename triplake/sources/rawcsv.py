@@ -31,7 +31,7 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 _LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
 _FIELD_AFTER_COMMA = rf",({_FIELD})"
 
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d$"
 NUMBER_PATTERN = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
 WHOLE_PATTERN = r"^[+-]?\d+(?:\.0*)?$"
 NULL_MARKERS = ("", "NA")

@@ -1,36 +1,26 @@
 """Ingest monthly trip CSV files as they land in a folder.
 
-A Structured Streaming file source watches the landing folder; every new file
-is read once (the source records the files it has seen in the checkpoint), its
-rows are bound to the service's types by header name and appended to the lake
-under the period their file names.  The Parquet file sink commits each batch
-through its own log, so a restart from the same checkpoint neither loses nor
-repeats a file's rows, and readers of the lake only see committed files.
+A stream over the landing folder tells which files are new (the checkpoint records
+those seen, however old they are).  For each period that new files belong to, all of the
+period's landed files are read, each bound by its own header, and replace that
+period in the lake.  A batch that runs again after a restart thus leaves the same
+lake, and the lake is a plain folder of periods that batch loads can write to as well.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from triplake.functions.columns import period_from_source_file
 from triplake.schemas import ServiceSpec
-from triplake.sources.csv import cast_by_name
+from triplake.sinks.files import write_periods
+from triplake.sources.csv import read_trip_csv
 
-
-def csv_stream(spark: SparkSession, watch_dir: str, spec: ServiceSpec, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of newly landed CSV files, typed by header name, with their
-    period (``year``, ``month``) from the file name."""
-    text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in spec.column_names])
-    reader = spark.readStream.schema(text_schema).option("header", True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    text = reader.csv(watch_dir).select("*", F.col("_metadata.file_path").alias("_file"))
-    typed, _ = cast_by_name(text, spec.struct())
-    year, month = period_from_source_file("_file")
-    return typed.select(*spec.column_names, year.alias("year"), month.alias("month"))
+#: Spark skips files that are much older than the newest one unless told otherwise.
+ANY_AGE = "36500d"
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def start_file_ingest(
@@ -43,13 +33,26 @@ def start_file_ingest(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream.  With ``available_now`` it processes every
-    file present and stops; otherwise it keeps watching."""
-    writer = (
-        csv_stream(spark, watch_dir, spec, max_files_per_trigger)
-        .writeStream.format("parquet")
-        .partitionBy("year", "month")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    file present and stops; otherwise it keeps watching.
+
+    Landed files must stay in the folder.  A malformed value stops the stream with
+    an error, and nothing of its batch is written.
+    """
+    year, month = period_from_source_file("path")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.select(year.alias("year"), month.alias("month")).distinct()
+        landed = batch.sparkSession.read.format("binaryFile").load(watch_dir).select("path", year.alias("year"), month.alias("month"))
+        files = [r["path"] for r in landed.join(touched, ["year", "month"], "left_semi").collect()]
+        if files:
+            in_year, in_month = period_from_source_file("_file")
+            rows = read_trip_csv(batch.sparkSession, files, spec)
+            write_periods(rows.select(*spec.column_names, in_year.alias("year"), in_month.alias("month")), lake_root, ["year", "month"])
+
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("maxFileAge", ANY_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # Only paths are selected, so the files' bytes are not read here.
+    writer = reader.load(watch_dir).select("path").writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(lake_root)
+    return writer.start()

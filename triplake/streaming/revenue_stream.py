@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from triplake.operators.harmonize import harmonized_trips
 from triplake.operators.revenue import monthly_revenue
+from triplake.streaming.file_ingest import ANY_AGE
 
 
 def trip_streams(
@@ -26,7 +27,7 @@ def trip_streams(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     def read(path: str, schema: T.StructType) -> DataFrame:
-        reader = spark.readStream.schema(schema)
+        reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(path)
