@@ -18,6 +18,7 @@ receives each distinct passage at most once per batch.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -111,13 +112,21 @@ def shared_anchors(texts: DataFrame, shards: int, store: ArrayStore) -> dict[int
     return {r["shard"]: r["name"] for r in stored(kept).collect()}
 
 
-PLACES = ["doc", "version", "start", "size"]
+#: A stretch of a text, as packed arrays of these types.
+PLACES = {"doc": np.int64, "version": np.int32, "start": np.int32, "size": np.int32}
+
+
+def packed(columns: list[np.ndarray]) -> dict[str, bytes]:
+    return {name: c.astype(kind).tobytes() for (name, kind), c in zip(PLACES.items(), columns)}
+
+
+def places_of(rows: pd.DataFrame) -> list[np.ndarray]:
+    return [unpacked(rows[name], kind).astype(np.int64) for name, kind in PLACES.items()]
 
 
 def packed_places(doc: np.ndarray, version: np.ndarray, start: np.ndarray, size: np.ndarray, groups: int) -> list[dict]:
     """Covered places by group of documents."""
-    parts = dealt(doc % groups, doc, version, start.astype(np.int64), size.astype(np.int64))
-    return [{"part": g, **{k: c.tobytes() for k, c in zip(PLACES, columns)}} for g, columns in parts]
+    return [{"part": g, **packed(columns)} for g, columns in dealt(doc % groups, doc, version, start, size)]
 
 
 def covered(passages: list[bytes], docs: np.ndarray) -> list[tuple[int, int, int]]:
@@ -181,13 +190,13 @@ def repeated_places(docs: DataFrame) -> DataFrame:
             rows = [{"shard": None, **r} for r in packed_places(ids[doc[copy]], versions[doc[copy]], start[copy], size[copy], groups)]
             sent = np.flatnonzero(~copy)
             for shard, (at,) in dealt(hashes[sent] % U(shards), sent):
-                columns = (ids[doc[at]], versions[doc[at]], start[at].astype(np.int64), size[at].astype(np.int64))
-                rows.append({"shard": shard, "text": b"".join(pieces[k] for k in at), **{k: c.tobytes() for k, c in zip(PLACES, columns)}})
+                joined = zlib.compress(b"".join(pieces[k] for k in at), 1)
+                rows.append({"shard": shard, "text": joined, **packed([ids[doc[at]], versions[doc[at]], start[at], size[at]])})
             yield pd.DataFrame(rows, columns=["shard", "part", "text", *PLACES]).astype(object).where(lambda x: x.notna(), None)
 
     def settle(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        doc, version, start, size = (unpacked(rows[k], np.int64) for k in PLACES)
-        text, ends = b"".join(rows["text"]).translate(UP), np.cumsum(size)
+        doc, version, start, size = places_of(rows)
+        text, ends = b"".join(map(zlib.decompress, rows["text"])).translate(UP), np.cumsum(size)
         pieces = [text[a:b] for a, b in zip((ends - size).tolist(), ends.tolist())]
         numbers: dict[bytes, int] = {}
         which = np.fromiter((numbers.setdefault(p, len(numbers)) for p in pieces), np.int64, len(pieces))
@@ -201,7 +210,7 @@ def repeated_places(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(packed_places(*(np.concatenate(c).astype(np.int64) for c in zip(*out)), groups), columns=["part", *PLACES])
 
     def gather(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        doc, version, start, size = (unpacked(rows[k], np.int64) for k in PLACES)
+        doc, version, start, size = places_of(rows)
         order = np.lexsort((start, version, doc))
         doc, version, start, end = doc[order], version[order], start[order], (start + size)[order]
         texts = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (version[1:] != version[:-1])])
