@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from triplake.operators import market, scoring
+from triplake.operators import market, quality, scoring
 from triplake.operators.ledger import load_status, upsert_load_status
 from triplake.plans import reports
 from triplake.plans.lake import compact, files_per_period, load_periods, scan_periods
@@ -181,3 +181,34 @@ def test_outcomes_become_ledger_attempts(spark):
     assert got == {1: ("success", 12, at), 8: ("skipped", 0, at), 9: ("failed", None, at)}
     assert period_of_url("https://host/releases/green/green_tripdata_2021-08.csv.gz") == (2021, 8)
     assert period_of_url("https://host/other.csv") == (0, 0)
+
+
+def test_travel_times_interpolate_and_skip_trips_without_duration(spark):
+    rows = [(1, 2, s) for s in (100, 200, 300, 1000, 0, -60)] + [(None, 2, 50)]
+    table = spark.createDataFrame(rows, "PULocationID int, DOLocationID int, s int").selectExpr(
+        "PULocationID", "DOLocationID", "timestamp_ntz'2021-03-14 01:59:00' AS pickup_datetime",
+        "timestamp_ntz'2021-03-14 01:59:00' + make_dt_interval(0, 0, 0, s) AS dropoff_datetime",
+    )
+    none = table.limit(0)
+    named = lambda p: none.withColumnsRenamed({c: f"{p}_{c}" for c in ("pickup_datetime", "dropoff_datetime")})
+    got = {r[0]: tuple(r)[1:] for r in market.zone_pair_travel_times(named("tpep"), named("lpep"), table).collect()}
+    assert got == {1: pytest.approx((2, 4, 250.0, 790.0)), None: (2, 1, 50.0, 50.0)}
+
+
+def test_fare_model_fit_without_a_line(spark):
+    rows = [("line", 1.0, 5.0), ("line", 3.0, 9.0), ("line", 0.0, 99.0), ("line", None, 9.0), ("flat", 1.0, 5.0), ("flat", 2.0, 5.0)]
+    rows += [("point", 0.1, 5.0), ("point", 0.1, 7.0), ("none", -1.0, 5.0)]
+    trips = spark.createDataFrame(rows, "service_type string, trip_distance double, fare_amount double")
+    got = {r[0]: tuple(r)[1:] for r in scoring.fit_fare_model(trips).collect()}
+    assert got["line"] == pytest.approx((2, 3.0, 2.0, 1.0))
+    assert got["flat"] == (2, 5.0, 0.0, None)
+    assert got["point"] == (2, None, None, None)
+    assert got["none"] == (0, None, None, None)
+
+
+def test_reconciled_loads_compare_copies_of_rows(spark):
+    schema = "a int, source_file string"
+    lake = spark.createDataFrame([(1, "x"), (1, "x"), (None, "x"), (2, "x"), (5, "z")], schema)
+    loaded = spark.createDataFrame([("x", 1), ("x", None), ("x", None), ("x", 2), ("y", 9)], "source_file string, a int")
+    got = {tuple(r) for r in quality.reconcile_loads(lake, loaded).collect()}
+    assert got == {("x", 4, 4, 1, 1), ("y", 0, 1, 0, 1), ("z", 1, 0, 1, 0)}

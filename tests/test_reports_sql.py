@@ -40,6 +40,11 @@ CASES = [
     ("monthly_revenue_sql", reports.monthly_revenue_sql, reports.MONTHLY_REVENUE_SQL),
     ("deduplicated_trips", reports.deduplicated_trips, reports.DEDUPLICATED_TRIPS_SQL),
     ("monthly_tip_share", reports.monthly_tip_share, reports.MONTHLY_TIP_SHARE_SQL),
+    ("zone_hour_supply_mix_joined", reports.zone_hour_supply_mix_joined, reports.ZONE_HOUR_SUPPLY_MIX_SQL),
+    ("list_column_sum_udf", reports.list_column_sum_udf, reports.LIST_COLUMN_SUM_UDF_SQL),
+    ("revenue_year_comparison", reports.revenue_year_comparison, reports.REVENUE_YEAR_COMPARISON_SQL),
+    ("zone_pair_travel_times", reports.zone_pair_travel_times, reports.ZONE_PAIR_TRAVEL_TIMES_SQL),
+    ("fare_model_fit", reports.fare_model_fit, reports.FARE_MODEL_FIT_SQL),
 ]
 
 

@@ -61,3 +61,14 @@ def ntz_literal(value) -> Column:
     process's zone shifts it.
     """
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Seconds from one zone-less timestamp to another, as a double.
+
+    The difference is taken field by field from the interval, so no time zone's
+    daylight saving enters it.
+    """
+    gap = _col(end) - _col(start)
+    part = lambda name: F.extract(F.lit(name), gap).cast("double")
+    return part("DAY") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")

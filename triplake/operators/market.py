@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.functions.columns import hour_start, month_start
+from triplake.functions.columns import hour_start, month_start, seconds_between
 
 
 def _tagged(df: DataFrame, pickup: str, bucket, source: str) -> DataFrame:
@@ -122,3 +122,29 @@ def zone_hour_supply_mix_joined(yellow: DataFrame, green: DataFrame, fhvhv: Data
         "fhvhv_share",
         F.col("fhvhv_trips").cast("double") / (F.col("taxi_trips") + F.col("fhvhv_trips")).cast("double"),
     )
+
+
+def zone_pair_travel_times(yellow: DataFrame, green: DataFrame, fhvhv: DataFrame) -> DataFrame:
+    """Trips, median and 90th percentile of the travel time between each pair of zones.
+
+    Trips that do not end after they began are left out.  The percentiles are exact:
+    each task counts equal travel times of a pair before the shuffle, so what a
+    busy pair sends grows with its different times and not with its trips.
+    """
+    columns = [(yellow, "tpep_pickup_datetime", "tpep_dropoff_datetime"), (green, "lpep_pickup_datetime", "lpep_dropoff_datetime")]
+    rows = reduce(
+        DataFrame.unionByName,
+        [
+            df.where(F.col(dropoff) > F.col(pickup)).select(
+                F.col("PULocationID").cast("int").alias("PULocationID"),
+                F.col("DOLocationID").cast("int").alias("DOLocationID"),
+                seconds_between(pickup, dropoff).alias("seconds"),
+            )
+            for df, pickup, dropoff in [*columns, (fhvhv, "pickup_datetime", "dropoff_datetime")]
+        ],
+    )
+    return rows.groupBy("PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.percentile("seconds", 0.5).alias("median_seconds"),
+        F.percentile("seconds", 0.9).alias("p90_seconds"),
+    )

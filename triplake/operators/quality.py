@@ -148,3 +148,25 @@ def deduplicated(df: DataFrame) -> DataFrame:
     copies of a row collapse on each task before the shuffle.
     """
     return df.dropDuplicates()
+
+
+def reconcile_loads(source: DataFrame, loaded: DataFrame, file_column: str = "source_file") -> DataFrame:
+    """Per file, rows that a loaded table lacks and rows that it has too often.
+
+    Rows match when all columns of ``source`` are equal, null equal to null; each distinct
+    row is compared by its number of copies on both sides.  Both tables are counted
+    in one aggregate over their union, which takes repeated rows together on each
+    task before the shuffle.
+    """
+    columns = source.columns
+    side = lambda df, name: df.select(*columns, F.lit(name).alias("_side"))
+    copies = side(source, "lake").unionByName(side(loaded, "warehouse")).groupBy(*columns).agg(
+        F.count_if(F.col("_side") == "lake").alias("_lake"), F.count_if(F.col("_side") == "warehouse").alias("_warehouse")
+    )
+    surplus = F.col("_warehouse") - F.col("_lake")
+    return copies.groupBy(F.col(file_column).alias("source_file")).agg(
+        F.sum("_lake").alias("lake_rows"),
+        F.sum("_warehouse").alias("warehouse_rows"),
+        F.sum(F.greatest(-surplus, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(surplus, F.lit(0))).alias("surplus_rows"),
+    )

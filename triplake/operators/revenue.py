@@ -141,3 +141,24 @@ def monthly_tip_share(trips: DataFrame) -> DataFrame:
         F.sum("tip_amount").alias("tips"),
     )
     return out.withColumn("tip_share", F.when(F.col("fare") != 0, F.col("tips") / F.col("fare")))
+
+
+def year_comparison(trips: DataFrame, year: int) -> DataFrame:
+    """Trips and revenue per zone, calendar month and service in ``year`` against the year before.
+
+    The pickup decides the year.  Both years are read in one pass and summed side by
+    side, so the years are never joined; the range of pickups reaches the scan.
+    ``total_ratio`` is null where there is no total to compare with.
+    """
+    first, middle, end = (ntz_literal(dt.datetime(y, 1, 1)) for y in (year - 1, year, year + 1))
+    pickup = F.col("pickup_datetime")
+    before, after = pickup < middle, pickup >= middle
+    out = trips.where((pickup >= first) & (pickup < end)).groupBy(
+        F.col("PULocationID").alias("revenue_zone"), F.month(pickup).alias("month"), "service_type"
+    ).agg(
+        F.count_if(before).alias("trips_before"),
+        F.count_if(after).alias("trips_after"),
+        F.sum(F.when(before, F.col("total_amount"))).alias("total_before"),
+        F.sum(F.when(after, F.col("total_amount"))).alias("total_after"),
+    )
+    return out.withColumn("total_ratio", F.when(F.col("total_before") != 0, F.col("total_after") / F.col("total_before")))

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triplake.functions.columns import date_of, list_sum
@@ -96,3 +97,23 @@ def list_sum_udf():
         return int(sum(values))
 
     return udf(total, T.IntegerType(), useArrow=True)
+
+
+def fit_fare_model(trips: DataFrame, max_distance: float = 500.0) -> DataFrame:
+    """Least-squares ``fare_amount = a + b * trip_distance`` for each service.
+
+    Fitted on all trips with a positive fare and a distance above 0 and up to
+    ``max_distance`` miles; ``trips`` counts them.  The sums behind the fit are
+    aggregated on each task, so only a few numbers per service are shuffled.
+    ``a``, ``b`` and ``r2`` are null where the distances do not differ, ``r2`` also
+    where the fares do not.
+    """
+    used = (F.col("trip_distance") > 0) & (F.col("trip_distance") <= max_distance) & (F.col("fare_amount") > 0)
+    x, y = (F.when(used, F.col(c)) for c in ("trip_distance", "fare_amount"))
+    distances_differ, fares_differ = F.min(x) < F.max(x), F.min(y) < F.max(y)
+    return trips.groupBy("service_type").agg(
+        F.count_if(used).alias("trips"),
+        F.when(distances_differ, F.regr_intercept(y, x)).alias("a"),
+        F.when(distances_differ, F.regr_slope(y, x)).alias("b"),
+        F.when(distances_differ & fares_differ, F.regr_r2(y, x)).alias("r2"),
+    )

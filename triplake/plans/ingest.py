@@ -13,7 +13,7 @@ from triplake.operators.clean import drop_zero_passengers_audited, fill_missing_
 from triplake.operators.harmonize import harmonized_trips
 from triplake.operators.revenue import monthly_revenue
 from triplake.plans.lake import scan_periods
-from triplake.plans.web_to_lake import lake_file
+from triplake.plans.web_to_lake import PeriodOutcome, lake_file, web_to_lake
 from triplake.schemas import ZONE_COLUMN_NAMES, ServiceSpec
 from triplake.session import path_exists
 from triplake.sinks import tables
@@ -91,6 +91,32 @@ def lake_to_table(
     return filled, before, after
 
 
+def web_to_table(
+    spark: SparkSession,
+    color: str,
+    year: int,
+    months: list[int],
+    lake_root: str,
+    landing_root: str,
+    base_url: str,
+    table: str,
+    fmt: str | None = None,
+    options: dict[str, str] | None = None,
+    **fetch_options,
+) -> list[PeriodOutcome]:
+    """Fetch one service's months into the lake and append exactly these to a table.
+
+    Months that could not be fetched or hold malformed timestamps are reported in the
+    outcomes and append nothing, also if the lake has an older file of theirs.
+    ``fmt``, ``options`` and ``table`` are those of :func:`lake_to_table`.
+    """
+    outcomes = web_to_lake(spark, color, year, months, lake_root, landing_root, base_url, **fetch_options)
+    loaded = [o.month for o in outcomes if o.status == "loaded"]
+    if loaded:
+        lake_to_table(spark, lake_root, [year], loaded, table, color, fmt, options)
+    return outcomes
+
+
 def revenue_report_to_table(spark: SparkSession, input_yellow: str, input_green: str, table: str, fmt: str = "parquet", path: str | None = None) -> None:
     """The monthly revenue report written to the table named by ``table``,
     replacing it, so a rerun leaves no duplicates."""

@@ -523,3 +523,70 @@ c AS (
   FROM trips GROUP BY 1, 2, 3)
 SELECT *, CASE WHEN fare <> 0 THEN tips / fare END AS tip_share FROM c
 """
+
+
+def zone_hour_supply_mix_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxi versus for-hire trips per zone and hour, as a sort-merge join of both counts."""
+    return market.zone_hour_supply_mix_joined(*_three_feeds(spark, tables_dir))
+
+
+def list_column_sum_udf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each segment's increments summed by a Python function in Arrow batches."""
+    segments = read_table(spark, tables_dir, "trip_segments")
+    return segments.select("segment_id", scoring.list_sum_udf()("list_column").alias("list_sum"))
+
+
+LIST_COLUMN_SUM_UDF_SQL = f"SELECT segment_id, list_sum FROM ({LIST_COLUMN_SUM_SQL})"
+
+
+def revenue_year_comparison(spark: SparkSession, tables_dir: str, year: int = 2021) -> DataFrame:
+    """Trips and revenue per zone, month and service against the year before."""
+    return revenue.year_comparison(_trips(spark, tables_dir), year)
+
+
+REVENUE_YEAR_COMPARISON_SQL = f"""
+WITH trips AS ({HARMONIZED_TRIPS_SQL}),
+c AS (
+  SELECT PULocationID AS revenue_zone, CAST(month(pickup_datetime) AS INTEGER) AS month, service_type,
+         COUNT(*) FILTER (WHERE year(pickup_datetime) = 2020) AS trips_before,
+         COUNT(*) FILTER (WHERE year(pickup_datetime) = 2021) AS trips_after,
+         SUM(total_amount) FILTER (WHERE year(pickup_datetime) = 2020) AS total_before,
+         SUM(total_amount) FILTER (WHERE year(pickup_datetime) = 2021) AS total_after
+  FROM trips WHERE year(pickup_datetime) IN (2020, 2021) GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN total_before <> 0 THEN total_after / total_before END AS total_ratio FROM c
+"""
+
+
+def zone_pair_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical and slow travel times between zones over all taxi and for-hire trips."""
+    return market.zone_pair_travel_times(*_three_feeds(spark, tables_dir))
+
+
+ZONE_PAIR_TRAVEL_TIMES_SQL = """
+WITH t AS (
+  SELECT PULocationID, DOLocationID, tpep_pickup_datetime AS a, tpep_dropoff_datetime AS b FROM yellow_trips
+  UNION ALL SELECT PULocationID, DOLocationID, lpep_pickup_datetime, lpep_dropoff_datetime FROM green_trips
+  UNION ALL SELECT PULocationID, DOLocationID, pickup_datetime, dropoff_datetime FROM fhvhv_trips),
+s AS (SELECT PULocationID, DOLocationID, epoch(b) - epoch(a) AS seconds FROM t WHERE b > a)
+SELECT PULocationID, DOLocationID, COUNT(*) AS trips,
+       quantile_cont(CAST(seconds AS DOUBLE), 0.5) AS median_seconds,
+       quantile_cont(CAST(seconds AS DOUBLE), 0.9) AS p90_seconds
+FROM s GROUP BY 1, 2
+"""
+
+
+def fare_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The linear fare model of each service, fitted on all its plausible trips."""
+    return scoring.fit_fare_model(_trips(spark, tables_dir))
+
+
+FARE_MODEL_FIT_SQL = f"""
+WITH trips AS ({HARMONIZED_TRIPS_SQL}),
+u AS (
+  SELECT service_type, trip_distance > 0 AND trip_distance <= 500 AND fare_amount > 0 AS used, trip_distance AS x, fare_amount AS y
+  FROM trips)
+SELECT service_type, COUNT(*) FILTER (WHERE used) AS trips,
+       regr_intercept(y, x) FILTER (WHERE used) AS a, regr_slope(y, x) FILTER (WHERE used) AS b,
+       regr_r2(y, x) FILTER (WHERE used) AS r2
+FROM u GROUP BY 1
+"""
