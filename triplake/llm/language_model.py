@@ -25,8 +25,10 @@ from triplake.session import fresh_dir, ship_package
 
 #: Text bytes counted per shard; the number of shards grows with the text.
 SHARD_BYTES = 24 << 20
-#: Tokens of a batch of documents counted or scored at once.
+#: Tokens of a batch of documents counted at once: larger batches send fewer pairs.
 BATCH_TOKENS = 1 << 21
+#: Tokens scored at once: a look-up holds some twenty numbers for each.
+SCORED_TOKENS = 1 << 19
 #: A word is common if this many of its kind would fill a shard; there are at most ``COMMON * shards``.
 COMMON = 8
 #: What counting a shard of pairs returns: one row about the shard, and for each shard of words the pairs per word.
@@ -47,7 +49,7 @@ class WordIds(dict):
         return value
 
 
-def token_batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+def token_batches(frames: Iterator[pd.DataFrame], batch_tokens: int = BATCH_TOKENS) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     """Ids of documents, their tokens one after another, and where each document ends.
 
     A-Z are lower-cased, and each text ends with one more token.
@@ -66,7 +68,7 @@ def token_batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[list, np.nda
             ids.append(doc_id)
             parts.append(tokens)
             size += len(tokens)
-            if size >= BATCH_TOKENS:
+            if size >= batch_tokens:
                 yield batch()
                 ids, parts, size, known = [], [], 0, WordIds()
     if ids:
@@ -254,7 +256,7 @@ def score(docs: DataFrame, model: BigramModel) -> DataFrame:
     """
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for ids, tokens, ends in token_batches(frames):
+        for ids, tokens, ends in token_batches(frames, SCORED_TOKENS):
             count, value = model.look_up(tokens, previous(tokens, ends))
             starts = np.r_[0, ends[:-1]]
             base = np.log10((count + 1) / (model.tokens + model.vocabulary + 1))
