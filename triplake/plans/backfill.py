@@ -136,16 +136,16 @@ def backfill(
     return status
 
 
-def clear_periods(rows: DataFrame, root: str, periods: DataFrame) -> None:
+def clear_periods(rows: DataFrame, root: str, periods: DataFrame, columns: list[str] = LAKE_PARTITIONS) -> None:
     """Replace what an earlier load left for ``periods`` with no rows.
 
     A write replaces only the periods it has rows for; these had none this time.
     """
     spark = rows.sparkSession
-    for period in periods.select(*LAKE_PARTITIONS).collect():
-        folder = root.rstrip("/") + "".join(f"/{c}={period[c]}" for c in LAKE_PARTITIONS)
+    for period in periods.select(*columns).collect():
+        folder = root.rstrip("/") + "".join(f"/{c}={period[c]}" for c in columns)
         if path_exists(spark, folder):
-            rows.drop(*LAKE_PARTITIONS).limit(0).write.mode("overwrite").parquet(folder)
+            rows.drop(*columns).limit(0).write.mode("overwrite").parquet(folder)
 
 
 def backfill_and_record(
