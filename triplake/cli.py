@@ -5,6 +5,8 @@
     python -m triplake.cli backfill --raw 'raw/*/*/*/*.csv.gz' --lake LAKE --quarantine Q [--services yellow green]
     python -m triplake.cli web-to-lake --color yellow --year 2021 --months 1 2 --base_url URL --lake LAKE
     python -m triplake.cli lake-to-table --lake LAKE --years 2021 --months 1 --table T
+    python -m triplake.cli scheduled-load --manifest manifest.parquet --ledger LEDGER --status STATUS --lake LAKE --landing RAW
+    python -m triplake.cli repair-lake --color yellow --lake LAKE --output OUT
     python -m triplake.cli zones-to-parquet --csv zones.csv --output OUT
     python -m triplake.cli compact --lake LAKE --output OUT --max_files 8
 
@@ -17,6 +19,7 @@ command: ``python -m triplake.plans.ingest``.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import logging
 
 from triplake.session import build_session, fresh_dir
@@ -59,6 +62,15 @@ def _parser() -> argparse.ArgumentParser:
     lt.add_argument("--months", nargs="+", type=int, default=[1])
     lt.add_argument("--table", required=True)
 
+    sl = sub.add_parser("scheduled-load", help="fetch and store the manifest's periods not loaded within a day")
+    for name in ("manifest", "ledger", "status", "lake", "landing"):
+        sl.add_argument(f"--{name}", required=True)
+
+    rl = sub.add_parser("repair-lake", help="rewrite monthly files of differing types in the declared schema")
+    rl.add_argument("--color", default="yellow")
+    rl.add_argument("--lake", required=True)
+    rl.add_argument("--output", required=True)
+
     z = sub.add_parser("zones-to-parquet", help="zone lookup CSV to Parquet, all columns as text")
     z.add_argument("--csv", required=True)
     z.add_argument("--output", required=True)
@@ -98,6 +110,20 @@ def main(argv: list[str] | None = None) -> None:
         from triplake.plans.ingest import lake_to_table
 
         lake_to_table(spark, args.lake, args.years, args.months, args.table, color=args.color)
+    elif args.command == "scheduled-load":
+        from triplake.plans.scheduled import scheduled_load
+
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        outcomes = scheduled_load(spark, spark.read.parquet(args.manifest), args.ledger, args.status, args.lake, args.landing, now)
+        for outcome in outcomes.toLocalIterator():
+            print(*outcome)
+    elif args.command == "repair-lake":
+        from triplake.plans.repair import repair_lake
+        from triplake.schemas import SERVICES
+
+        report, failed = repair_lake(spark, args.lake, args.output, SERVICES[args.color].struct())
+        for line in [*report.toLocalIterator(), *failed.items()]:
+            print(*line)
     elif args.command == "zones-to-parquet":
         from triplake.plans.ingest import zones_to_parquet
 

@@ -2,8 +2,8 @@
 
     lake/service_type=yellow/year=2021/month=3/part-*.parquet
 
-Lines are parsed once (see ``triplake.sources.rawcsv``); the parsed frame is
-checkpointed to the shared folder so that the lake write, the quarantine write
+Lines are parsed once (see ``triplake.sources.rawcsv``); the parsed rows are
+kept as Parquet in the shared folder so that the lake write, the quarantine write
 and the status counts all read the same rows without parsing again.  Rows go
 to the period their file was published for (from the path), never to their
 pickup month.  Writes use dynamic partition overwrite: a rerun replaces the
@@ -24,7 +24,7 @@ from triplake.operators.harmonize import harmonize_feed, union_feeds
 from triplake.operators.ledger import attempts_from_outcomes, record_attempts
 from triplake.operators.revenue import monthly_revenue
 from triplake.schemas import GREEN, RAW_TAXI_COLUMNS, YELLOW
-from triplake.session import fresh_dir, path_exists, shared_root
+from triplake.session import fresh_dir, path_exists, shared_root, stored
 from triplake.sinks.files import LAKE_PARTITIONS, write_periods, write_single_file_report
 from triplake.sources import rawcsv
 from triplake.sources.tables import read_table
@@ -104,7 +104,7 @@ def backfill(
         (svc == periods["service_type"]) & (year == periods["year"]) & (month == periods["month"]),
         "left_semi",
     )
-    parsed = parse_lines(in_scope).checkpoint(eager=True)
+    parsed = stored(parse_lines(in_scope))
 
     lake = parsed.where("accepted").select(*RAW_TAXI_COLUMNS, "source_file", "line_number", *LAKE_PARTITIONS)
     write_periods(lake, lake_root)

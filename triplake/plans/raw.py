@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.schemas import RAW_HEADERS, raw_declared_type
-from triplake.session import fresh_dir
+from triplake.session import fresh_dir, stored
 from triplake.sources import rawcsv
 from triplake.sources.tables import read_table
 
@@ -40,12 +40,12 @@ def raw_line_validation(lines: DataFrame, quarantine_path: str | None = None) ->
     first failing check.
 
     With ``quarantine_path`` the rejected lines are written there with their
-    file, line number, reason and text; the checked lines are checkpointed
+    file, line number, reason and text; the checked lines are stored
     first so that the quarantine and the result share one parse.
     """
     checked = rawcsv.validated(lines)
     if quarantine_path:
-        checked = checked.select("source_file", "line_number", "accepted", "reason", "line").checkpoint(eager=True)
+        checked = stored(checked.select("source_file", "line_number", "accepted", "reason", "line"))
         write_quarantine(checked, quarantine_path)
     return checked.select("source_file", "line_number", "accepted", "reason")
 
@@ -79,9 +79,11 @@ def parse_trip_timestamps(lines: DataFrame, strict: bool = False) -> DataFrame:
         lpep = rawcsv.field_value(f"lpep_{kind}_datetime")
         return F.coalesce(tpep, lpep)
 
-    pickup_text, dropoff_text = field("pickup"), field("dropoff")
-    pickup = rawcsv.parse_timestamp_text(pickup_text)
-    dropoff = rawcsv.parse_timestamp_text(dropoff_text)
+    # Texts first, then their values, then the checks: each is worked out once, in small generated code.
+    kinds, place = ("pickup", "dropoff"), ("source_file", "line_number")
+    df = df.select(*place, *(field(kind).alias(f"{kind}_text") for kind in kinds))
+    df = df.select("*", *(rawcsv.parse_timestamp_text(F.col(f"{kind}_text")).alias(kind) for kind in kinds))
+    pickup_text, dropoff_text, pickup, dropoff = (F.col(c) for c in ("pickup_text", "dropoff_text", *kinds))
     malformed = (pickup_text.isNotNull() & pickup.isNull()) | (dropoff_text.isNotNull() & dropoff.isNull())
     malformed = F.coalesce(malformed, F.lit(False))
     if strict:
@@ -105,15 +107,16 @@ def declared_schema_read(lines: DataFrame, service: str = "yellow", quarantine_p
     schema by header name, with ``source_file`` and ``line_number``.
 
     With ``quarantine_path`` the rejected lines are set aside there (file,
-    line number, reason, text) from the same checkpointed parse.
+    line number, reason, text) from the same stored parse.
     """
     svc, _, _ = rawcsv.file_period("source_file")
     checked = rawcsv.validated(lines.where(svc == service))
+    columns, place = RAW_HEADERS[service], ["source_file", "line_number"]
+    typed = rawcsv.bind_declared(checked, columns, {c: raw_declared_type(c) for c in columns}, [*place, "accepted", "reason", "line"])
     if quarantine_path:
-        checked = checked.checkpoint(eager=True)
-        write_quarantine(checked, quarantine_path)
-    columns = RAW_HEADERS[service]
-    return rawcsv.bind_declared(checked.where("accepted"), columns, {c: raw_declared_type(c) for c in columns})
+        typed = stored(typed)
+        write_quarantine(typed, quarantine_path)
+    return typed.where("accepted").select(*columns, *place)
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from triplake.operators import enrich, market, quality, revenue, scoring
 from triplake.operators import profile as profiles
 from triplake.operators.clean import drop_zero_passengers, fill_missing_passengers
 from triplake.operators.harmonize import common_columns_union, harmonized_trips
-from triplake.operators.ledger import load_status, pending_periods
+from triplake.operators.ledger import pending_periods, record_attempts
 from triplake.schemas import GREEN, YELLOW
+from triplake.session import fresh_dir
 from triplake.sources.tables import read_table
 
 
@@ -435,8 +436,11 @@ def pending(spark: SparkSession, tables_dir: str, now: dt.datetime = PENDING_NOW
 
 
 def period_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest load outcome and attempt count per period of the ledger."""
-    return load_status(read_table(spark, tables_dir, "load_ledger"))
+    """Latest load outcome and attempt count per period, from a status table that the
+    ledger's attempts were recorded in."""
+    root = fresh_dir(spark, "period_load_status")
+    record_attempts(spark, f"{root}/ledger", f"{root}/status", read_table(spark, tables_dir, "load_ledger"))
+    return spark.read.parquet(f"{root}/status")
 
 
 def trip_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:

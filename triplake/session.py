@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -73,6 +73,17 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as Parquet in the cluster's shared folder.
+
+    The table survives lost executors, later steps read only the columns they use, and its
+    file sizes tell the optimizer how large it is.
+    """
+    path = fresh_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark reads."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
