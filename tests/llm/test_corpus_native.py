@@ -88,6 +88,20 @@ def test_boilerplate_is_relative_to_the_host(spark):
     assert boilerplate.cut(docs.limit(0)).count() == 0
 
 
+def test_copied_documents_keep_their_text(spark):
+    rng = random.Random(6)
+    fresh = lambda: "\n".join(" ".join(f"{rng.choice(WORDS)}{rng.randrange(99)}" for _ in range(8)) + "." for _ in range(12))
+    exact, near = fresh(), fresh()
+    texts = [fresh() for _ in range(100)] + [exact] * 50
+    for _ in range(50):
+        words = near.split(" ")
+        words[rng.randrange(len(words))] = f"changed{rng.randrange(999)}"
+        texts.append(" ".join(words))
+    docs = table(spark, [f"Menu home\n{t}" for t in texts])
+    got = {r["doc_id"]: r["text"] for r in boilerplate.cut(docs).collect()}
+    assert got == dict(enumerate(texts))
+
+
 def test_mix_meets_targets(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_ROWS", 100)
     rng = random.Random(5)

@@ -1,20 +1,28 @@
 """Removal of lines that a site repeats on many of its pages.
 
-For each host the number of pages holding a line is divided by the number of the
-host's pages.  Lines above ``max_ratio`` are navigation, footers and notices, and
-are cut from every page of that host; the same line stays on hosts where it is rare.
+For each host the number of different texts holding a line is divided by the number
+of the host's different texts.  Lines above ``max_ratio`` are navigation, footers and
+notices, and are cut from every page of that host; the same line stays on hosts where
+it is rare.  Copies and near copies of a page count as one text, since otherwise the
+lines of a page that is copied often would all look like boilerplate.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm.common import WHITE, broadcast_if_small, free_name, stored
+from triplake.llm.common import WHITE, broadcast_if_small, free_name, let, stored
 
 MAX_RATIO = 0.1
-#: A line must be on this many pages of a host before its ratio says anything.
+#: A line must be in this many different texts of a host before its ratio says anything.
 MIN_PAGES = 5
+#: Near copies agree in one of ``SAMPLES`` random choices of ``PIECES`` sentence pieces.
+SAMPLES, PIECES = 12, 4
+#: What one text counts, so that parts of it are whole numbers and sums do not depend on their order.
+WHOLE = 1 << 20
 
 
 def line_key(line: Column) -> Column:
@@ -22,6 +30,30 @@ def line_key(line: Column) -> Column:
     return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit("line"), line).alias("b"))
 
 
+def samples(text: Column, host: Column) -> Column:
+    """``SAMPLES`` hashes, of which near copies on one host share at least one.
+
+    Each stands for the ``PIECES`` pieces between punctuation marks whose hashes lie
+    nearest to fixed random numbers, so it changes only if one of these pieces does.
+    """
+    rng = random.Random(1)
+    pieces = F.array_remove(F.transform(F.split(F.coalesce(text, F.lit("")), r"[\p{P}\n]+"), lambda x: F.trim(x)), "")
+    nearest = lambda hashes, to: F.array_min(F.transform(hashes, lambda x: x.bitwiseXOR(F.lit(to))))
+    chosen = lambda hashes: F.array(*(F.xxhash64(F.lit(k), host, *(nearest(hashes, rng.getrandbits(64) - (1 << 63)) for _ in range(PIECES))) for k in range(SAMPLES)))
+    return let(F.transform(pieces, lambda x: F.xxhash64(x)), chosen)
+
+
+def counted_once(pages: DataFrame) -> DataFrame:
+    """``pages``, which has ``samples``, with ``part``: ``WHOLE`` divided by the number of the page's copies."""
+    pages = pages.withColumn("page", F.xxhash64("samples"))
+    each = pages.groupBy("page").agg(F.first("samples").alias("samples"), F.count("*").alias("n")).select("page", "n", F.explode("samples").alias("sample"))
+    each = stored(each)
+    shared = stored(each.groupBy(F.col("sample").alias("shared")).agg(F.sum("n").alias("copies")).where("copies > 1"))
+    copied = each.join(broadcast_if_small(shared), F.col("sample") == F.col("shared")).groupBy(F.col("page").alias("copied")).agg(F.max("copies").alias("copies"))
+    joined = pages.join(broadcast_if_small(stored(copied)), F.col("page") == F.col("copied"), "left")
+    return joined.withColumn("part", F.round(WHOLE / F.coalesce("copies", F.lit(1))).cast("long")).drop("page", "copied", "copies")
+
+
 def boilerplate_lines(docs: DataFrame, text: str, host: str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """One row per host with the keys of its boilerplate lines.
 
@@ -29,10 +61,12 @@ def boilerplate_lines(docs: DataFrame, text: str, host: str, max_ratio: float =
     its number of pages, so the array stays small.  Lines without a word are
     never counted.
     """
-    pages = docs.select(F.col(host).alias("host"), F.array_distinct(F.split(F.col(text), "\n")).alias("lines"))
-    totals = docs.groupBy(F.col(host).alias("page_host")).agg(F.count("*").alias("pages"))
-    lines = pages.select("host", F.explode("lines").alias("line")).where(F.length(F.translate("line", WHITE, "")) > 0)
-    counted = lines.groupBy("host", line_key(F.col("line")).alias("key")).agg(F.count("*").alias("found"))
+    lines = F.filter(F.array_distinct(F.split(F.col(text), "\n")), lambda x: F.length(F.translate(x, WHITE, "")) > 0)
+    pages = docs.select(F.col(host).alias("host"), samples(F.col(text), F.col(host)).alias("samples"), F.transform(lines, line_key).alias("keys"))
+    pages = counted_once(stored(pages)).select("host", "part", "keys")
+    texts = F.round(F.sum("part") / WHOLE)
+    totals = pages.groupBy(F.col("host").alias("page_host")).agg(texts.alias("pages"))
+    counted = pages.select("host", "part", F.explode("keys").alias("key")).groupBy("host", "key").agg(texts.alias("found"))
     common = stored(counted.where(F.col("found") >= min_pages))
     share = common.join(totals, common["host"].eqNullSafe(totals["page_host"])).where(F.col("found") > max_ratio * F.col("pages"))
     return share.groupBy("host").agg(F.collect_list("key").alias("keys"))
