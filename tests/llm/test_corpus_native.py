@@ -102,6 +102,20 @@ def test_copied_documents_keep_their_text(spark):
     assert got == dict(enumerate(texts))
 
 
+def test_boilerplate_stands_out_from_ordinary_lines(spark):
+    lines = {host: [[f"text {i}", f"more {i}"] for i in range(300)] for host in "ab"}
+    for host in "ab":
+        for i in range(0, 300, 25):
+            lines[host][i].append("Imprint")
+    # On this host many lines are in two or three texts, so twelve texts say little.
+    for i in range(298):
+        for k in range(3):
+            lines["b"][i + k % (2 + i % 2)].append(f"common {i}")
+    rows = [(host, "\n".join(x)) for host in "ab" for x in lines[host]]
+    got = boilerplate.cut(spark.createDataFrame(rows, "source string, text string")).groupBy("source").agg(F.sum("lines_cut")).collect()
+    assert dict(map(tuple, got)) == {"a": 12, "b": 0}
+
+
 def test_mix_meets_targets(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_ROWS", 100)
     rng = random.Random(5)

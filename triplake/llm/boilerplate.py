@@ -1,9 +1,8 @@
 """Removal of lines that a site repeats on many of its pages.
 
-For each host the number of different texts holding a line is divided by the number
-of the host's different texts.  Lines above ``max_ratio`` are navigation, footers and
-notices, and are cut from every page of that host; the same line stays on hosts where
-it is rare.  Copies and near copies of a page count as one text, since otherwise the
+For each host the different texts holding a line are counted.  Lines in more texts than
+the host's ordinary lines ever reach are navigation, footers and notices, and are cut from
+every page of that host; the same line stays on hosts where it is rare.  Copies and near copies of a page count as one text, since otherwise the
 lines of a page that is copied often would all look like boilerplate.
 """
 
@@ -16,8 +15,9 @@ from pyspark.sql import functions as F
 
 from triplake.llm.common import WHITE, broadcast_if_small, free_name, let, stored
 
+#: Lines in a larger part of a host's different texts are boilerplate however often others repeat.
 MAX_RATIO = 0.1
-#: A line must be in this many different texts of a host before its ratio says anything.
+#: A line must be in this many different texts of a host to be boilerplate.
 MIN_PAGES = 5
 #: Near copies agree in one of ``SAMPLES`` random choices of ``PIECES`` sentence pieces.
 SAMPLES, PIECES = 12, 4
@@ -55,11 +55,9 @@ def counted_once(pages: DataFrame) -> DataFrame:
 
 
 def boilerplate_lines(docs: DataFrame, text: str, host: str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """One row per host with the keys of its boilerplate lines.
+    """One row per host with the keys of its boilerplate lines, dealt to buckets.
 
-    A host has at most (mean lines per page) / ``max_ratio`` of them, whatever
-    its number of pages, so the array stays small.  Lines without a word are
-    never counted.
+    Lines without a word are never counted.
     """
     lines = F.filter(F.array_distinct(F.split(F.col(text), "\n")), lambda x: F.length(F.translate(x, WHITE, "")) > 0)
     pages = docs.select(F.col(host).alias("host"), samples(F.col(text), F.col(host)).alias("samples"), F.transform(lines, line_key).alias("keys"))
@@ -67,9 +65,34 @@ def boilerplate_lines(docs: DataFrame, text: str, host: str, max_ratio: float =
     texts = F.round(F.sum("part") / WHOLE)
     totals = pages.groupBy(F.col("host").alias("page_host")).agg(texts.alias("pages"))
     counted = pages.select("host", "part", F.explode("keys").alias("key")).groupBy("host", "key").agg(texts.alias("found"))
-    common = stored(counted.where(F.col("found") >= min_pages))
-    share = common.join(totals, common["host"].eqNullSafe(totals["page_host"])).where(F.col("found") > max_ratio * F.col("pages"))
-    return share.groupBy("host").agg(F.collect_list("key").alias("keys"))
+    # Rarer lines are only needed by number.
+    table = stored(counted.groupBy("host", "found", F.when(F.col("found") >= min_pages, F.col("key")).alias("key")).agg(F.count("*").alias("lines")))
+    number = lambda which: F.sum(F.when(which, F.col("lines")).otherwise(0))
+    usual = table.groupBy(F.col("host").alias("line_host")).agg(ordinary_limit(number(F.col("found") < 2), number(F.col("found").between(2, 3)), F.sum("lines")).alias("usual"))
+    limits = totals.join(usual, F.col("page_host").eqNullSafe(F.col("line_host"))).select("page_host", F.least("usual", max_ratio * F.col("pages")).alias("limit"))
+    common = table.where("key IS NOT NULL").join(limits, F.col("host").eqNullSafe(F.col("page_host"))).where("found > limit")
+    return common.groupBy("host").agg(F.collect_list("key").alias("keys")).select("host", in_buckets(F.col("keys")).alias("keys"))
+
+
+def ordinary_limit(once: Column, twice: Column, lines: Column) -> Column:
+    """The number of texts that less than one ordinary line of a host exceeds.
+
+    ``twice`` lines are in two or three texts and ``once`` in one.  If each doubling of the
+    texts leaves the same part of the lines, ``lines * (twice / once) ** n`` are in 2**n texts.
+    Null if lines repeat too often to tell.
+    """
+    twice = F.greatest(twice, F.lit(1))
+    return F.when(once > twice, F.pow(F.lit(2.0), F.ln(lines) / F.ln(once / twice)))
+
+
+def in_buckets(keys: Column) -> Column:
+    """Line keys as an array of short arrays, so that looking one up takes the same time on every host."""
+    last = F.floor(F.size(keys) / 8).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda b: F.filter(keys, lambda k: F.pmod(k["a"], last + 1) == b))
+
+
+def in_keys(line: Column, buckets: Column) -> Column:
+    return let(line_key(line), lambda k: F.array_contains(F.get(buckets, F.pmod(k["a"], F.size(buckets)).cast("int")), k))
 
 
 def cut(docs: DataFrame, text: str = "text", host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -83,7 +106,7 @@ def cut(docs: DataFrame, text: str = "text", host: str = "source", max_ratio: fl
     found = stored(boilerplate_lines(docs, text, host, max_ratio, min_pages).toDF(at, keys))
     joined = docs.join(broadcast_if_small(found), docs[host].eqNullSafe(found[at]), "left")
     all_lines = F.split(docs[text], "\n")
-    left = F.filter(all_lines, lambda x: ~F.array_contains(found[keys], line_key(x)))
+    left = F.filter(all_lines, lambda x: ~in_keys(x, found[keys]))
     joined = joined.withColumn(kept, F.when(found[keys].isNotNull(), left))
     new = F.when(F.col(kept).isNull(), docs[text]).otherwise(F.array_join(kept, "\n"))
     gone = F.coalesce(F.size(all_lines) - F.size(F.col(kept)), F.lit(0)).cast("long")
