@@ -116,6 +116,13 @@ def test_boilerplate_stands_out_from_ordinary_lines(spark):
     assert dict(map(tuple, got)) == {"a": 12, "b": 0}
 
 
+def test_small_hosts_lose_boilerplate(spark):
+    rows = [("tiny", f"Imprint\ntext {i}") for i in range(4)]
+    rows += [("small", f"text {i}" + "\nImprint" * (i < 4) + "\nSummary" * (i > 7)) for i in range(10)]
+    got = boilerplate.cut(spark.createDataFrame(rows, "source string, text string")).collect()
+    assert sorted((r["source"], r["text"]) for r in got) == sorted((h, t.replace("Imprint\n", "").replace("\nImprint", "")) for h, t in rows)
+
+
 def test_mix_meets_targets(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_ROWS", 100)
     rng = random.Random(5)

@@ -18,7 +18,7 @@ from triplake.llm.common import WHITE, broadcast_if_small, free_name, let, store
 #: Lines in a larger part of a host's different texts are boilerplate however often others repeat.
 MAX_RATIO = 0.1
 #: A line must be in this many different texts of a host to be boilerplate.
-MIN_PAGES = 5
+MIN_PAGES = 3
 #: Near copies agree in one of ``SAMPLES`` random choices of ``PIECES`` sentence pieces.
 SAMPLES, PIECES = 12, 4
 #: What one text counts, so that parts of it are whole numbers and sums do not depend on their order.
