@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -255,3 +256,10 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert left == set(range(len(texts))) - {d for d, _ in got}
     assert decontamination.overlaps(docs, bench.limit(0)).count() == 0
     assert decontamination.overlaps(docs.limit(0), bench).count() == 0
+
+
+@pytest.mark.parametrize("size", range(15, 21))
+def test_some_seed_survives_replaced_words(size):
+    seeds = [{at + i for i in mask} for mask in decontamination.MASKS for at in range(size - max(mask))]
+    replaced = size - math.ceil(decontamination.AGREE * size)
+    assert all(any(seed.isdisjoint(gone) for seed in seeds) for gone in combinations(range(size), replaced))

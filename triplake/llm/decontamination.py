@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from triplake.llm.common import broadcast_if_small, drop_ids, let, stored
 
-#: Places of a window that each seed looks at.
-MASKS = ((0, 1, 2, 4, 7, 8), (0, 1, 3, 5, 6, 9), (0, 2, 3, 4, 8, 10))
+#: Places of a window that each seed looks at.  Wherever words are replaced in a passage of 15
+#: words or more that still agrees in ``AGREE`` of its places, one of these seeds stays whole.
+MASKS = ((0, 1, 2, 4, 7, 8), (0, 1, 3, 5, 6, 9), (0, 2, 3, 4, 8, 10), (0, 6, 8, 9, 10, 11))
 OVERLAP = 20
 AGREE = 0.8
 
