@@ -48,22 +48,32 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def measured(value: Column, kind: T.DataType) -> Column:
+    """About how many bytes a value takes, with all that is nested in it."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        size = F.octet_length(value) + 16
+    elif isinstance(kind, T.StructType):
+        size = sum((measured(value[field.name], field.dataType) for field in kind.fields), F.lit(16))
+    elif isinstance(kind, T.ArrayType):
+        fixed = not isinstance(kind.elementType, (T.StringType, T.BinaryType, T.StructType, T.ArrayType))
+        add = lambda total, x: total + measured(x, kind.elementType).cast("long")
+        size = 16 + (8 * F.size(value) if fixed else F.aggregate(value, F.lit(0).cast("long"), add))
+    else:
+        return F.lit(8)
+    return F.coalesce(size, F.lit(8))
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Mark a stored table for broadcast if its measured size is within ``limit``.
 
     Larger tables are returned as they are, so that the join shuffles both sides.
     """
-    row = F.lit(16 + 8 * len(df.columns))
-    for field in df.schema.fields:
-        if isinstance(field.dataType, T.StringType):
-            row += F.coalesce(F.octet_length(df[field.name]), F.lit(0))
-        elif isinstance(field.dataType, T.ArrayType):
-            row += 32 * F.greatest(F.size(df[field.name]), F.lit(0))
+    row = sum((measured(df[field.name], field.dataType) for field in df.schema.fields), F.lit(16))
     size = df.agg(F.sum(row.cast("long"))).first()[0] or 0
     return F.broadcast(df) if size <= limit else df
 
 
 def drop_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """``docs`` without the rows whose ``key`` occurs in the one-column table ``ids``."""
-    ids = stored(ids.toDF("dropped_key"))
-    return docs.join(broadcast_if_small(ids), docs[key] == F.col("dropped_key"), "left_anti")
+    dropped = free_name(docs, "dropped_key")
+    return docs.join(broadcast_if_small(stored(ids.toDF(dropped))), docs[key] == F.col(dropped), "left_anti")
