@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -41,6 +41,9 @@ MAX_TERMS = 2_000
 #: Words added to every length, so that one hit in a very short text does not decide.
 EXTRA_WORDS = 30
 ACCEPT = 0.5
+SUMS = ("toxic_texts", "toxic_share", "clean_texts", "clean_share")
+#: Phrases that a worker adds up before it passes them on; bounds its memory.
+PHRASES_AT_ONCE = 100_000
 
 #: Digits and signs that stand for letters.
 LEET = dict(zip("0134578@$", "oieastbas"))
@@ -134,29 +137,30 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, text: str = "text", max_
     return stored(rows.select("text", F.col("label").cast("int").alias("label")).dropDuplicates())
 
 
-def _shares(sample: DataFrame, phrases_of, least: int = 2) -> pd.DataFrame:
+def _shares(sample: DataFrame, phrases_of: Callable[[str], Counter]) -> DataFrame:
     """Per phrase: toxic and clean texts that have it, and the sums of its shares of their words.
 
     ``phrases_of`` gives how often each phrase is in a folded text.
     """
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[str, list[float]] = {}
+        taken = lambda: pd.DataFrame([(phrase, *sums) for phrase, sums in found.items()], columns=["phrase", *SUMS])
         for frame in frames:
-            rows = []
             for text, label in zip(frame["text"], frame["label"]):
                 plain = folded(text)
-                length = plain.count(" ") - 1 + EXTRA_WORDS
-                rows += [(phrase, label, n / length) for phrase, n in phrases_of(plain).items()]
-            counted = pd.DataFrame(rows, columns=["phrase", "label", "share"])
-            yield counted.groupby(["phrase", "label"], as_index=False).agg(share=("share", "sum"), texts=("share", "size"))
-
-    toxic = F.col("label") == 1
-    part = lambda value, of: F.sum(F.when(of, F.col(value)).otherwise(0))
-    found = sample.mapInPandas(batches, "phrase string, label int, share double, texts long").groupBy("phrase").agg(
-        part("texts", toxic).alias("toxic_texts"), part("share", toxic).alias("toxic_share"),
-        part("texts", ~toxic).alias("clean_texts"), part("share", ~toxic).alias("clean_share"),
-    )
-    return found.where(F.col("toxic_texts") + F.col("clean_texts") >= least)
+                length, at = plain.count(" ") - 1 + EXTRA_WORDS, 0 if label == 1 else 2
+                for phrase, n in phrases_of(plain).items():
+                    sums = found.setdefault(phrase, [0.0] * len(SUMS))
+                    sums[at] += 1
+                    sums[at + 1] += n / length
+                if len(found) > PHRASES_AT_ONCE:
+                    yield taken()
+                    found.clear()
+        yield taken()
+
+    columns = ", ".join(f"{name} double" for name in SUMS)
+    return sample.mapInPandas(batches, f"phrase string, {columns}").groupBy("phrase").agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
 def word_starts(plain: str) -> Counter:
