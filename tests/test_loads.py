@@ -70,6 +70,41 @@ def test_web_to_lake_reports_missing_and_corrupt_months(spark, tmp_root):
     assert read_lake_months(spark, lake, "green", 2021, [1]).count() == 2
 
 
+def test_web_months_load_in_one_job_and_a_bad_one_fails_alone(spark, tmp_root):
+    # Made-up months for the test: one has a fare that is no number, one a time that is none, one no trips.
+    served = os.path.join(tmp_root, "served strict")
+    os.makedirs(served, exist_ok=True)
+    serve = lambda month, rows: _green_csv(os.path.join(served, f"green_tripdata_2021-{month:02d}.csv.gz"), rows)
+    good = _green_row("2021-01-03 10:00:00")
+    fare, time = ([*good], [*good])
+    fare[GREEN.column_names.index("fare_amount")] = "abc"
+    time[GREEN.column_names.index("lpep_dropoff_datetime")] = "2021-01-03 25:00:00"
+    months = {1: [good], 2: [good, fare, fare], 3: [time], 4: [], **{m: [good] * m for m in range(5, 13)}}
+    base, lake = "https://host/green", os.path.join(tmp_root, "lake of green")
+
+    def load(asked):
+        before = len(spark.sparkContext.statusTracker().getJobIdsForGroup("months"))
+        spark.sparkContext.setJobGroup("months", "web months")
+        found = web_to_lake(spark, "green", 2021, asked, lake, os.path.join(tmp_root, "landing strict"), base_url=base, opener=FolderServer(base, served))
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("months")) - before
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return {o.month: o for o in found}, jobs
+
+    for month, rows in months.items():
+        serve(month, rows)
+    outcomes, all_jobs = load(list(months))
+    assert {m: (o.status, o.rows) for m, o in outcomes.items()} == {m: ("failed" if m in (2, 3) else "loaded", len(rows)) for m, rows in months.items()}
+    assert "2 in fare_amount" in outcomes[2].detail and "1 in lpep_dropoff_datetime" in outcomes[3].detail
+    assert read_lake_months(spark, lake, "green", 2021, list(months), outcomes.values()).count() == 1 + sum(range(5, 13))
+    _, two_jobs = load([5, 6])
+    assert all_jobs <= two_jobs + 1  # the month without trips has a write of its own
+    serve(5, [fare])
+    serve(6, [good])
+    outcomes, _ = load([5, 6])
+    assert outcomes[5].status == "failed" and outcomes[6].rows == 1
+    assert read_lake_months(spark, lake, "green", 2021, [5]).count() == 5 and read_lake_months(spark, lake, "green", 2021, [6]).count() == 1
+
+
 def test_backfill_files_isolates_a_corrupt_period(spark, tmp_root):
     from triplake.plans.backfill import backfill_files
 

@@ -53,6 +53,42 @@ def test_stream_takes_old_and_reordered_files_and_shares_the_lake(spark):
     assert spark.read.parquet(lake).where("month = 6").count() == 0
 
 
+def test_stream_reads_each_file_once_and_keeps_all_of_a_month(spark):
+    root = tempfile.mkdtemp()
+    watch, lake, state = f"{root}/in coming", f"{root}/lake", f"{root}/state"
+    run = lambda: start_file_ingest(spark, watch, lake, state, YELLOW).awaitTermination()
+    days = lambda: sorted(r.tpep_pickup_datetime.day for r in spark.read.parquet(lake).where("year = 2021 AND month = 3").collect())
+    first = f"{watch}/yellow_tripdata_2021-03.csv.gz"
+    trips_csv(first, YELLOW.column_names, [trip("2021-03-01"), trip("2021-03-01")])
+    run()
+    os.makedirs(f"{root}/archive")
+    os.rename(first, f"{root}/archive/done.csv.gz")
+    trips_csv(f"{watch}/yellow_tripdata_2021_03-002 [late].csv.gz", YELLOW.column_names, [trip("2021-03-09")])
+    run()
+    assert days() == [1, 1, 9]
+    # The last batch was stopped before the stream noted its end, and runs again.
+    commits = sorted(int(name) for name in os.listdir(f"{state}/commits") if name.isdigit())
+    for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+        os.rename(f"{state}/commits/{name}", f"{root}/archive/{name}")
+    run()
+    assert days() == [1, 1, 9]
+    trips_csv(f"{watch}/trips.csv.gz", YELLOW.column_names, [trip("2021-03-20")])
+    for _ in range(2):
+        with pytest.raises(Exception, match="no month in the name"):
+            run()
+    assert days() == [1, 1, 9]
+
+
+def test_reloading_a_period_without_rows_empties_it(spark):
+    root = tempfile.mkdtemp()
+    trips = spark.createDataFrame([(m, f"yellow_tripdata_2021-0{m}.parquet") for m in (1, 1, 2)], "fare int, source_file string")
+    load_periods(trips, root)
+    load_periods(trips.where("false"), root, periods=[(2021, 1)])
+    assert [r.month for r in spark.read.parquet(root).collect()] == [2]
+    load_periods(trips, root, periods=[(2021, 1)])
+    assert sorted(r.month for r in spark.read.parquet(root).collect()) == [1, 1, 2]
+
+
 def raw_lines(spark, good, bad, name="raw/yellow/2021/03/yellow_tripdata_2021_03-001.csv.gz"):
     header = RAW_HEADERS["yellow"]
     rows = [",".join(header), *(",".join(str(trip().get(c, "")) for c in header) for _ in range(good)), *["broken"] * bad]

@@ -24,8 +24,8 @@ from triplake.operators.harmonize import harmonize_feed, union_feeds
 from triplake.operators.ledger import attempts_from_outcomes, record_attempts
 from triplake.operators.revenue import monthly_revenue
 from triplake.schemas import GREEN, RAW_TAXI_COLUMNS, YELLOW
-from triplake.session import fresh_dir, path_exists, shared_root, stored
-from triplake.sinks.files import LAKE_PARTITIONS, write_periods, write_single_file_report
+from triplake.session import fresh_dir, shared_root, stored
+from triplake.sinks.files import LAKE_PARTITIONS, clear_periods, write_periods, write_single_file_report
 from triplake.sources import rawcsv
 from triplake.sources.tables import read_table
 
@@ -136,18 +136,6 @@ def backfill(
     return status
 
 
-def clear_periods(rows: DataFrame, root: str, periods: DataFrame, columns: list[str] = LAKE_PARTITIONS) -> None:
-    """Replace what an earlier load left for ``periods`` with no rows.
-
-    A write replaces only the periods it has rows for; these had none this time.
-    """
-    spark = rows.sparkSession
-    for period in periods.select(*columns).collect():
-        folder = root.rstrip("/") + "".join(f"/{c}={period[c]}" for c in columns)
-        if path_exists(spark, folder):
-            rows.drop(*columns).limit(0).write.mode("overwrite").parquet(folder)
-
-
 def backfill_and_record(
     lines: DataFrame,
     lake_root: str,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.columns import period_from_source_file
-from triplake.sinks.files import write_periods
+from triplake.sinks.files import clear_periods, write_periods
 
 PERIOD_COLUMNS = ["year", "month"]
 
@@ -24,15 +24,26 @@ def with_file_period(df: DataFrame, file_column: str = "source_file") -> DataFra
     return df.withColumn("year", year).withColumn("month", month)
 
 
-def load_periods(df: DataFrame, lake_root: str, files_per_period: int | None = None) -> None:
+def load_periods(df: DataFrame, lake_root: str, files_per_period: int | None = None, periods: list[tuple[int, int]] | None = None) -> None:
     """Replace the lake periods present in ``df`` with its rows.
 
+    With ``periods``, a list of (year, month), exactly these are replaced: one without rows is emptied, and
+    rows of others are left out.
+
     Only the folders of those periods are rewritten (dynamic partition
     overwrite).  The write commits at the end, so a load that stops part-way
     leaves the previous period contents, and running it again gives the same
     lake.
     """
-    write_periods(with_file_period(df), lake_root, PERIOD_COLUMNS, files_per_period=files_per_period)
+    rows = with_file_period(df)
+    if periods is None:
+        return write_periods(rows, lake_root, PERIOD_COLUMNS, files_per_period=files_per_period)
+    asked = df.sparkSession.createDataFrame(periods, "year int, month int").distinct()
+    rows = rows.join(F.broadcast(asked), PERIOD_COLUMNS, "left_semi").select(*df.columns, *PERIOD_COLUMNS)
+    empty = asked.join(rows.select(*PERIOD_COLUMNS).distinct(), PERIOD_COLUMNS, "left_anti").collect()
+    write_periods(rows, lake_root, PERIOD_COLUMNS, files_per_period=files_per_period)
+    if empty:
+        clear_periods(rows, lake_root, df.sparkSession.createDataFrame(empty, asked.schema), PERIOD_COLUMNS)
 
 
 def scan_periods(spark: SparkSession, lake_root: str, years: list[int], months: list[int]) -> DataFrame:

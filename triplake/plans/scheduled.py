@@ -9,45 +9,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.columns import ntz_literal
 from triplake.operators.ledger import ATTEMPT_COLUMNS, PERIOD, pending_periods, record_attempts
-from triplake.plans.apart import apart
-from triplake.plans.backfill import clear_periods
-from triplake.plans.lake import PERIOD_COLUMNS
+from triplake.plans.months import store_months
 from triplake.schemas import SERVICES
 from triplake.session import path_exists, shared_root
-from triplake.sinks.files import write_periods
-from triplake.sources.csv import read_trip_csv
 from triplake.sources.fetch import fetch_manifest, http_opener
 
 LEDGER_SCHEMA = "service_type string, year int, month int, status string, row_count bigint, loaded_at timestamp_ntz"
 
 
-def store_months(spark: SparkSession, service: str, files: dict[tuple[int, int], list[str]], lake_root: str) -> dict[tuple[int, int], int]:
-    """Replace the lake's months with the trips of their landed files, in one job.
-
-    ``files`` has the paths of each (year, month), as ``fetch_manifest`` lands them.
-    Returns the rows stored per month.  A malformed value fails the job before it
-    replaces anything.
-    """
-    spec, root = SERVICES[service], f"{lake_root.rstrip('/')}/{service}"
-    rows = read_trip_csv(spark, [path for paths in files.values() for path in paths], spec)
-    landed = r"/(\d{4})/(\d{2})/[^/]+$"
-    year, month = (F.regexp_extract("_file", landed, part).cast("int").alias(name) for part, name in enumerate(PERIOD_COLUMNS, 1))
-    trips = rows.withColumn("source_file", F.coalesce("source_file", F.regexp_extract("_file", r"[^/]+$", 0))).select(*spec.column_names, year, month)
-    # Counted while they are written: the lake itself may still hold an earlier load of a month without rows.
-    seen = Observation()
-    counts = [F.count_if((F.col("year") == y) & (F.col("month") == m)).alias(f"{y}-{m}") for y, m in files]
-    write_periods(trips.observe(seen, *counts), root, PERIOD_COLUMNS)
-    stored = {(y, m): seen.get[f"{y}-{m}"] for y, m in files}
-    if empty := [period for period, rows in stored.items() if not rows]:
-        clear_periods(trips, root, spark.createDataFrame(empty, "year int, month int"), PERIOD_COLUMNS)
-    return stored
-
-
 def scheduled_load(
     spark: SparkSession,
     manifest: DataFrame,
@@ -73,8 +47,10 @@ def scheduled_load(
         landed.setdefault(row["service_type"], {}).setdefault((row["year"], row["month"]), []).append(row["landed_path"])
     outcomes = []
     for service, periods in landed.items():
-        whole = sorted(period for period, paths in periods.items() if None not in paths)
-        stored, _ = apart(whole, lambda some: store_months(spark, service, {period: periods[period] for period in some}, lake_root))
+        whole = {period: paths for period, paths in periods.items() if None not in paths}
+        root = f"{lake_root.rstrip('/')}/{service}"
+        loads = store_months(spark, SERVICES[service], whole, root, lambda year, month: f"{root}/year={year}/month={month}", name_files=True)
+        stored = {period: load.rows for period, load in loads.items() if not load.error}
         outcomes += [(service, *period, "success" if period in stored else "failed", stored.get(period)) for period in periods]
     tried = spark.createDataFrame(outcomes, "service_type string, year int, month int, status string, row_count bigint")
     skipped = F.col("status").isNull()

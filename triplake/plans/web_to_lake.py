@@ -2,27 +2,25 @@
 gzip-compressed Parquet file at ``{lake}/{color}/{color}_tripdata_{year}-{MM}.parquet``.
 
 One call handles every requested month of a service.  The downloads run on
-executors with retries (``triplake.sources.fetch``).  Each landed month is then
-read, bound to the service's declared types by header name (so green's
-``lpep_`` names are never assumed to be ``tpep_``), checked, and written on its
-own: a month with a malformed timestamp fails alone and keeps its previous
-file, and a rerun overwrites a month's file instead of adding a copy.
+executors with retries (``triplake.sources.fetch``).  One job then reads all landed
+months, bound to the service's declared types by header name (so green's
+``lpep_`` names are never assumed to be ``tpep_``), and stages them; clean months are
+published.  A month with a malformed value fails alone and keeps its previous
+file, and a rerun replaces a month's file instead of adding a copy.
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.schemas import SERVICES, ServiceSpec
-from triplake.sources.csv import read_csv_by_name
+from triplake.plans.months import store_months
+from triplake.schemas import SERVICES
 from triplake.sources.fetch import fetch_manifest, http_opener
 
-log = logging.getLogger(__name__)
-
 
 @dataclass
 class PeriodOutcome:
@@ -50,21 +48,6 @@ def lake_file(lake_root: str, color: str, year: int, month: int) -> str:
     return f"{lake_root.rstrip('/')}/{color}/{color}_tripdata_{year:04d}-{month:02d}.parquet"
 
 
-def load_month(spark: SparkSession, landed: str, spec: ServiceSpec, target: str) -> tuple[str, int | None, str | None]:
-    """Read one landed month, refuse it on a malformed timestamp, else replace
-    its lake file with one gzip Parquet file."""
-    typed = read_csv_by_name(spark, landed, spec)
-    stats = typed.agg(F.count(F.lit(1)).alias("rows"), F.count_if("_malformed").alias("bad")).first()
-    if stats["bad"]:
-        return "failed", int(stats["rows"]), f"{stats['bad']} malformed timestamps in {landed}"
-    out = typed.select(*spec.column_names)
-    log.info("%s: %d rows, types %s", target, stats["rows"], out.dtypes)
-    # A gzip month is read by one task already; coalesce keeps that task
-    # writing the month's single file instead of adding a shuffle.
-    out.coalesce(1).write.mode("overwrite").option("compression", "gzip").parquet(target)
-    return "loaded", int(stats["rows"]), None
-
-
 def web_to_lake(
     spark: SparkSession,
     color: str,
@@ -76,22 +59,26 @@ def web_to_lake(
     opener=http_opener,
     retries: int = 3,
 ) -> list[PeriodOutcome]:
-    """Fetch and store every requested month; return one outcome per month."""
+    """Fetch and store every requested month; return one outcome per month.
+
+    A month is 'loaded', 'missing' if it could not be fetched, or 'failed' if a value is malformed
+    or its file cannot be read.
+    """
     spec = SERVICES[color]
     manifest = period_manifest(spark, color, year, months, base_url)
     fetched = fetch_manifest(manifest, landing_root, opener=opener, retries=retries).collect()
+    landed = {(r["year"], r["month"]): [r["landed_path"]] for r in fetched if r["status"] == "fetched"}
+    target = partial(lake_file, lake_root, color)
+    loads = store_months(spark, spec, landed, f"{lake_root.rstrip('/')}/{color}", target, compression="gzip")
     outcomes = []
     for row in sorted(fetched, key=lambda r: r["month"]):
-        target = lake_file(lake_root, color, row["year"], row["month"])
-        if row["status"] != "fetched":
-            outcomes.append(PeriodOutcome(row["year"], row["month"], "missing", None, None, row["error"]))
-            continue
-        try:
-            status, rows, detail = load_month(spark, row["landed_path"], spec, target)
-        except Exception as exc:  # an unreadable month is recorded; the others continue
-            status, rows, detail = "failed", None, f"{type(exc).__name__}: {exc}"
-        outcomes.append(PeriodOutcome(row["year"], row["month"], status, rows, target if status == "loaded" else None, detail))
-        log.info("%s %d-%02d: %s (%s rows)", color, row["year"], row["month"], status, rows)
+        period = (row["year"], row["month"])
+        if period not in loads:
+            outcomes.append(PeriodOutcome(*period, "missing", None, None, row["error"]))
+        elif loads[period].error:
+            outcomes.append(PeriodOutcome(*period, "failed", loads[period].rows, None, loads[period].error))
+        else:
+            outcomes.append(PeriodOutcome(*period, "loaded", loads[period].rows, target(*period)))
     return outcomes
 
 
