@@ -25,6 +25,15 @@ import logging
 from triplake.session import build_session, fresh_dir
 
 
+def _add_connector(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--format", help="warehouse connector; without it, a table of the session's catalog")
+    parser.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="passed on to the connector")
+
+
+def _options(args: argparse.Namespace) -> dict[str, str]:
+    return dict(option.split("=", 1) for option in args.option)
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="triplake")
     sub = p.add_subparsers(dest="command", required=True)
@@ -38,7 +47,8 @@ def _parser() -> argparse.ArgumentParser:
     t.add_argument("--input_yellow", required=True)
     t.add_argument("--input_green", required=True)
     t.add_argument("--table", required=True)
-    t.add_argument("--format", default="parquet")
+    _add_connector(t)
+    t.add_argument("--mode", default="overwrite", choices=["overwrite", "append", "error", "ignore"])
 
     b = sub.add_parser("backfill", help="raw monthly CSV files into the period lake")
     b.add_argument("--raw", required=True, nargs="+")
@@ -61,6 +71,13 @@ def _parser() -> argparse.ArgumentParser:
     lt.add_argument("--years", nargs="+", type=int, required=True)
     lt.add_argument("--months", nargs="+", type=int, default=[1])
     lt.add_argument("--table", required=True)
+    _add_connector(lt)
+
+    d = sub.add_parser("download", help="fetch all monthly files of some services and years to the raw zone")
+    d.add_argument("--services", nargs="+", required=True)
+    d.add_argument("--years", nargs="+", type=int, required=True)
+    d.add_argument("--base_url", required=True, help="folder of the published files; {service} stands for the service")
+    d.add_argument("--raw", required=True)
 
     sl = sub.add_parser("scheduled-load", help="fetch and store the manifest's periods not loaded within a day")
     for name in ("manifest", "ledger", "status", "lake", "landing"):
@@ -93,7 +110,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "revenue-to-table":
         from triplake.plans.ingest import revenue_report_to_table
 
-        revenue_report_to_table(spark, args.input_yellow, args.input_green, args.table, fmt=args.format)
+        revenue_report_to_table(spark, args.input_yellow, args.input_green, args.table, args.format, options=_options(args), mode=args.mode)
     elif args.command == "backfill":
         from triplake.plans.backfill import backfill_files
 
@@ -109,7 +126,13 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "lake-to-table":
         from triplake.plans.ingest import lake_to_table
 
-        lake_to_table(spark, args.lake, args.years, args.months, args.table, color=args.color)
+        lake_to_table(spark, args.lake, args.years, args.months, args.table, args.color, args.format, _options(args))
+    elif args.command == "download":
+        from triplake.plans.raw_zone import download_raw_zone, published_files
+
+        files = published_files(spark, args.services, args.years, args.base_url)
+        for period in download_raw_zone(files, args.services, args.years, args.raw).orderBy("service_type", "year", "month").toLocalIterator():
+            print(*period)
     elif args.command == "scheduled-load":
         from triplake.plans.scheduled import scheduled_load
 

@@ -84,7 +84,7 @@ def lake_to_table(
             periods = periods.where(F.col("service_type") == color).drop("service_type")
     filled, before, after = fill_missing_passengers_audited(periods)
     if fmt:
-        filled.write.format(fmt).options(**(options or {})).option("table", table).mode("append").save()
+        tables.write_table(filled, table, fmt, options, mode="append")
     else:
         tables.append_table(filled, table)
     log.info("missing passenger counts before %s after %s", before.get, after.get)
@@ -117,11 +117,23 @@ def web_to_table(
     return outcomes
 
 
-def revenue_report_to_table(spark: SparkSession, input_yellow: str, input_green: str, table: str, fmt: str = "parquet", path: str | None = None) -> None:
-    """The monthly revenue report written to the table named by ``table``,
-    replacing it, so a rerun leaves no duplicates."""
+def revenue_report_to_table(
+    spark: SparkSession,
+    input_yellow: str,
+    input_green: str,
+    table: str,
+    fmt: str | None = None,
+    path: str | None = None,
+    options: dict[str, str] | None = None,
+    mode: str = "overwrite",
+) -> None:
+    """The monthly revenue report written to the table named by ``table``.
+
+    By default it replaces the table, so a rerun leaves no duplicates.  ``fmt``, ``options`` and
+    ``mode`` are those of :func:`triplake.sinks.tables.write_table`.
+    """
     report = monthly_revenue(harmonized_trips(spark.read.parquet(input_yellow), spark.read.parquet(input_green)))
-    tables.replace_table(report, table, fmt=fmt, path=path)
+    tables.write_table(report, table, fmt, options, mode, path)
 
 
 def csv_to_database(

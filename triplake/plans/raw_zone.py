@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.operators.ledger import PERIOD
+from triplake.plans.web_to_lake import monthly_files
 from triplake.session import fresh_dir
 from triplake.sources.fetch import fetch_files, http_opener
 from triplake.sources.rawcsv import file_period
 
 
+def published_files(spark: SparkSession, services: list[str], years: list[int], base_url: str) -> DataFrame:
+    """``source_file, url`` of every monthly file of the given services and years, as the raw zone names them."""
+    files = monthly_files(spark, services, years, list(range(1, 13)), base_url)
+    name = F.format_string("%1$s/%2$04d/%3$02d/%1$s_tripdata_%2$04d_%3$02d.csv.gz", *PERIOD)
+    return files.select(name.alias("source_file"), "url")
+
+
 def download_raw_zone(published: DataFrame, services: list[str], years: list[int], root: str, opener=http_opener, retries: int = 3) -> DataFrame:
     """Fetch every file of the given services and years; one row per service, year and month.
 

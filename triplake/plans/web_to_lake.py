@@ -32,16 +32,18 @@ class PeriodOutcome:
     detail: str | None = None
 
 
-def period_manifest(spark: SparkSession, color: str, year: int, months: list[int], base_url: str) -> DataFrame:
-    """Manifest rows ``(service_type, year, month, url)`` for the requested
-    months, with zero-padded file names."""
-    df = spark.range(1).select(F.explode(F.array(*[F.lit(int(m)) for m in months])).alias("month"))
-    return df.select(
-        F.lit(color).alias("service_type"),
-        F.lit(int(year)).alias("year"),
-        F.col("month").cast("int").alias("month"),
-        F.format_string(f"{base_url.rstrip('/')}/%s_tripdata_%04d-%02d.csv.gz", F.lit(color), F.lit(int(year)), F.col("month")).alias("url"),
-    )
+def monthly_files(spark: SparkSession, services: list[str], years: list[int], months: list[int], base_url: str) -> DataFrame:
+    """``(service_type, year, month, url)`` of every combination, with zero-padded file names.
+
+    ``{service}`` in ``base_url`` stands for the service.
+    """
+    each = lambda values: F.explode(F.array(*(F.lit(v) for v in values)))
+    rows = spark.range(1)
+    for name, values in (("service_type", services), ("year", years), ("month", months)):
+        rows = rows.withColumn(name, each(values))
+    folder = F.replace(F.lit(base_url.rstrip("/")), F.lit("{service}"), F.col("service_type"))
+    name = F.format_string("/%s_tripdata_%04d-%02d.csv.gz", "service_type", "year", "month")
+    return rows.select("service_type", "year", "month", F.concat(folder, name).alias("url")).distinct()
 
 
 def lake_file(lake_root: str, color: str, year: int, month: int) -> str:
@@ -65,7 +67,7 @@ def web_to_lake(
     or its file cannot be read.
     """
     spec = SERVICES[color]
-    manifest = period_manifest(spark, color, year, months, base_url)
+    manifest = monthly_files(spark, [color], [year], months, base_url)
     fetched = fetch_manifest(manifest, landing_root, opener=opener, retries=retries).collect()
     landed = {(r["year"], r["month"]): [r["landed_path"]] for r in fetched if r["status"] == "fetched"}
     target = partial(lake_file, lake_root, color)

@@ -21,10 +21,19 @@ def _writer(df: DataFrame, fmt: str, path: str | None, options: dict | None):
     return w
 
 
-def replace_table(df: DataFrame, table: str, fmt: str = "parquet", path: str | None = None, options: dict | None = None) -> None:
-    """Create or replace ``table`` with the rows of ``df``: a rerun leaves no
-    duplicates."""
-    _writer(df, fmt, path, options).mode("overwrite").saveAsTable(table)
+def write_table(df: DataFrame, table: str, fmt: str | None = None, options: dict[str, str] | None = None, mode: str = "overwrite", path: str | None = None) -> None:
+    """Write ``df`` to ``table`` with a Spark write mode.
+
+    ``fmt`` names a warehouse connector and ``options`` are passed on to it, e.g. the bucket it stages
+    files in; the connector finds the table's name in its option ``table``.  Without ``fmt`` it is a
+    table of the session's catalog, kept at ``path`` if given.
+    """
+    if fmt:
+        df.write.format(fmt).options(**(options or {})).option("table", table).mode(mode).save()
+    elif mode == "append" and df.sparkSession.catalog.tableExists(table):
+        append_table(df, table)
+    else:
+        _writer(df, "parquet", path, options).mode(mode).saveAsTable(table)
 
 
 def recreate_empty_table(
