@@ -196,3 +196,17 @@ def test_profile_quartiles_with_a_hot_value(spark):
     row = numeric_profile(df).collect()[0]
     assert [row.p25, row.p50, row.p75] == pytest.approx(list(np.quantile(values, [0.25, 0.5, 0.75])), abs=1e-9)
     assert row["count"] == len(values) and row["min"] == values.min() and row["max"] == values.max()
+
+
+def test_profile_narrows_down_in_several_reads(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    # Made-up columns for the test: fine values, a few frequent ones that border on each other, and odd numbers.
+    fine, few = rng.normal(0, 1e6, 30_001), rng.choice([1.0, 2.0, 3.0, 4.0], 30_001, p=[0.25, 0.25, 0.3, 0.2])
+    odd = [float("nan") if k % 3 == 0 else float("inf") if k % 3 == 1 else None for k in range(30_001)]
+    df = spark.createDataFrame(list(zip(fine.tolist(), few.tolist(), odd)), "fine double, few double, odd double").repartition(9)
+    rows = {r.column_name: r for r in numeric_profile(df, size=32).collect()}
+    for name, values in (("fine", fine), ("few", few)):
+        assert [rows[name][c] for c in ("p25", "p50", "p75")] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]).tolist(), rel=1e-12)
+    assert rows["odd"].p25 == float("inf") and np.isnan(rows["odd"].p75)

@@ -1,21 +1,22 @@
 """Numeric column profiles: count, mean, standard deviation, min, quartiles, max.
 
-Exact quartiles are found without gathering a column's values in one task:
-values are reduced to a histogram of distinct values, range-partitioned, and
-each value's rank interval is computed from per-partition running counts plus
-the counts of the partitions before it.  Only the values whose interval holds
-a wanted rank are kept.  Approximate quartiles use ``percentile_approx``.
+Exact quartiles are found without gathering or sorting a column's values: a
+quantile sketch bounds each quartile, and only the values between the bounds are
+looked at again.  Approximate quartiles use ``percentile_approx``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triplake.session import shared_root
-
 QUARTILES = (0.25, 0.5, 0.75)
+#: Values that a sketch keeps; a task holds up to four sketches per column.
+SKETCH_SIZE = 4096
 PROFILE_COLUMNS = ["column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"]
 
 
@@ -34,118 +35,116 @@ def _moments(c: str) -> list[Column]:
     ]
 
 
-def _basic_stats(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row per column with count, mean, std, min and max.
-
-    Computed as one global aggregate (partial on every task) and then turned
-    into rows with a generator, so every column has a row even when all of its
-    values are null.
-    """
-    wide = df.agg(*[m for c in cols for m in _moments(c)])
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"{c}__count").alias("count"),
-            F.col(f"{c}__mean").alias("mean"),
-            F.col(f"{c}__std").alias("std"),
-            F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__max").alias("max"),
-        )
-        for c in cols
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+def _value(c: str) -> Column:
+    """A column as double, with NaN left out."""
+    x = F.col(c).cast("double")
+    return F.when(~F.isnan(x), x)
 
 
-def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols]
-    return df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
+def sketched(spark: SparkSession, sketches: list[bytes], fractions: list[list[float]]) -> list[list[float]]:
+    """The values that some sketches have at given fractions of their ranks."""
+    row = spark.createDataFrame([tuple(sketches)], ", ".join(f"s{k} binary" for k in range(len(sketches))))
+    at = lambda wanted: F.array(*(F.lit(min(1.0, max(0.0, f))) for f in wanted))
+    return list(row.select(*(F.kll_sketch_get_quantile_double(f"s{k}", at(wanted)).alias(f"q{k}") for k, wanted in enumerate(fractions))).first())
 
 
-def exact_quantiles(
-    df: DataFrame, cols: list[str], qs: tuple[float, ...] = QUARTILES, partitions: int | None = None
-) -> DataFrame:
-    """Exact quantiles, linearly interpolated at rank ``q * (count - 1)``.
+@dataclass
+class Search:
+    """One quantile that is being looked for between two values of its column.
 
-    Returns ``column_name, q, value``.  Work is spread over ``partitions``
-    range partitions of the distinct-value histogram; no task holds more than
-    one range of one column's distinct values.
+    The ``ranks`` are the places, from 0, of the two values between which it is interpolated.
     """
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared_root(spark)
-
-    values = _long_values(df, cols)
-    hist = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    # Freeze the range assignment so that the running counts and the
-    # per-partition totals below see the same partitions.
-    ranged = (
-        hist.repartitionByRange(partitions, "column_name", "value")
-        .withColumn("pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    running = Window.partitionBy("pid", "column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("local_end", F.sum("cnt").over(running))
-    totals = ranged.groupBy("pid", "column_name").agg(F.sum("cnt").alias("part_cnt"))
-    earlier = Window.partitionBy("column_name").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "pid", "column_name", F.coalesce(F.sum("part_cnt").over(earlier), F.lit(0)).alias("offset")
-    )
-    # One offset row per (range partition, column): bounded by the partition
-    # count times the column count, never by the data.
-    located = local.join(F.broadcast(offsets), ["pid", "column_name"]).select(
-        "column_name",
-        "value",
-        (F.col("offset") + F.col("local_end") - F.col("cnt")).alias("start"),
-        (F.col("offset") + F.col("local_end")).alias("end"),
-    )
-
-    counts = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
-    wanted = counts.select(
-        "column_name",
-        F.explode(F.array(*[F.lit(q) for q in qs])).alias("q"),
-        "n",
-    ).withColumn("pos", F.col("q") * (F.col("n") - 1).cast("double"))
-    wanted = wanted.select(
-        "column_name",
-        "q",
-        F.floor("pos").cast("long").alias("lo"),
-        F.ceil("pos").cast("long").alias("hi"),
-        (F.col("pos") - F.floor("pos")).alias("frac"),
-    )
-    ranks = wanted.select("column_name", F.explode(F.array("lo", "hi")).alias("rank")).distinct()
-    picked = located.join(
-        F.broadcast(ranks),
-        (located["column_name"] == ranks["column_name"])
-        & (ranks["rank"] >= located["start"])
-        & (ranks["rank"] < located["end"]),
-    ).select(located["column_name"], ranks["rank"], located["value"])
-
-    lo = picked.select("column_name", F.col("rank").alias("lo"), F.col("value").alias("v_lo"))
-    hi = picked.select("column_name", F.col("rank").alias("hi"), F.col("value").alias("v_hi"))
-    return (
-        wanted.join(lo, ["column_name", "lo"])
-        .join(hi, ["column_name", "hi"])
-        .select(
-            "column_name",
-            "q",
-            (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias("value"),
-        )
-    )
 
+    column: str
+    ranks: tuple[int, int]
+    low: float = -math.inf
+    high: float = math.inf
+    found: dict[int, float] = field(default_factory=dict)
 
-def _quartile_columns(quantiles: DataFrame) -> DataFrame:
-    return quantiles.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(name) for q, name in zip(QUARTILES, ("p25", "p50", "p75"))]
-    )
 
+def narrow(df: DataFrame, searches: list[Search], size: int) -> None:
+    """Read the table once, and find each search's values or bring its bounds closer together.
 
-def numeric_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Profile with exact, interpolated quartiles (as pandas ``describe``)."""
+    Values beyond the bounds are only counted.  Those in between go into a sketch of ``size``, which
+    knows them all exactly if they are not more.
+    """
+    counts = []
+    for k, s in enumerate(searches):
+        x = _value(s.column)
+        counts += [F.count_if(test).alias(f"{name}{k}") for name, test in (("b", x < s.low), ("l", x <= s.low), ("h", x < s.high), ("e", x <= s.high))]
+        counts.append(F.kll_sketch_agg_double(F.when((x > s.low) & (x < s.high), x), F.lit(size)).alias(f"s{k}"))
+    row = df.agg(*counts).first()
+    asked = []
+    for k, s in enumerate(searches):
+        below, to_low, to_high, to_end = (row[f"{name}{k}"] for name in "blhe")
+        for rank in set(s.ranks) - s.found.keys():
+            if below <= rank < to_low:
+                s.found[rank] = s.low
+            elif to_high <= rank < to_end:
+                s.found[rank] = s.high
+        open_ranks = sorted(set(s.ranks) - s.found.keys())
+        inside = to_high - to_low
+        if open_ranks and open_ranks[0] < below:  # a sketch may err, rarely, beyond its margin
+            s.low = -math.inf
+        elif open_ranks and open_ranks[-1] >= to_end:
+            s.high = math.inf
+        elif open_ranks:
+            margin = 0 if inside <= size else rank_margin(size)
+            places = [(rank - to_low + 0.5) / inside for rank in open_ranks]
+            asked.append((s, open_ranks, inside <= size, row[f"s{k}"], [places[0] - margin, places[-1] + margin]))
+    if asked:
+        values = sketched(df.sparkSession, [a[3] for a in asked], [a[4] for a in asked])
+        for (s, open_ranks, exact, *_), (first, last) in zip(asked, values):
+            if exact:
+                s.found |= {open_ranks[0]: first, open_ranks[-1]: last}
+            else:
+                s.low, s.high = first, last
+
+
+def rank_margin(size: int) -> float:
+    """Twice the share of ranks by which a sketch of ``size`` errs at most in 99 of 100 cases."""
+    return 2 * 2.296 / size**0.9021
+
+
+def numeric_profile(df: DataFrame, cols: list[str] | None = None, size: int = SKETCH_SIZE) -> DataFrame:
+    """Profile with exact quartiles, interpolated at rank ``q * (count - 1)`` (as pandas ``describe``).
+
+    A first read takes the moments and a sketch of each column, which bounds every quartile from
+    both sides.  A second read counts what lies beyond the bounds and looks only at the values in
+    between.  These are exactly known after two reads up to some hundred thousand rows for the
+    default ``size``, and each further read is enough for a few hundred times as many.
+    No rows are shuffled and no task holds more than the sketches.  NaN is larger than any number.
+    """
     cols = cols or numeric_columns(df)
-    stats = _basic_stats(df, cols)
-    quart = _quartile_columns(exact_quantiles(df, cols))
-    return stats.join(quart, "column_name", "left").select(*PROFILE_COLUMNS)
+    sketch = lambda c: [F.kll_sketch_agg_double(_value(c), F.lit(size)).alias(f"{c}__sketch"), F.count(_value(c)).alias(f"{c}__numbers")]
+    stats = df.agg(*(m for c in cols for m in (*_moments(c), *sketch(c)))).first()
+    filled = [c for c in cols if stats[f"{c}__numbers"]]
+    margin = rank_margin(size)
+    bounds = dict(zip(filled, sketched(df.sparkSession, [stats[f"{c}__sketch"] for c in filled], [[q + side for q in QUARTILES for side in (-margin, margin)]] * len(filled)))) if filled else {}
+    searches: dict[tuple[str, float], Search] = {}
+    for c in cols:
+        for k, q in enumerate(QUARTILES):
+            place = q * (stats[f"{c}__count"] - 1)
+            ranks = (math.floor(place), math.ceil(place))
+            if stats[f"{c}__count"]:
+                searches[c, q] = Search(c, ranks, *(bounds[c][2 * k : 2 * k + 2] if c in bounds else ()))
+                searches[c, q].found = {rank: math.nan for rank in ranks if rank >= stats[f"{c}__numbers"]}
+    while unknown := [s for s in searches.values() if not s.found.keys() >= set(s.ranks)]:
+        narrow(df, unknown, size)
+
+    def quartile(c: str, q: float) -> float | None:
+        if (c, q) not in searches:
+            return None
+        (low, high), found = searches[c, q].ranks, searches[c, q].found
+        part = q * (stats[f"{c}__count"] - 1) - low
+        return found[low] + (found[high] - found[low]) * part if part else found[low]
+
+    rows = [
+        (c, *(stats[f"{c}__{name}"] for name in ("count", "mean", "std", "min")), *(quartile(c, q) for q in QUARTILES), stats[f"{c}__max"])
+        for c in cols
+    ]
+    kinds = ["string", "bigint", *["double"] * 7]
+    return df.sparkSession.createDataFrame(rows, ", ".join(f"`{name}` {kind}" for name, kind in zip(PROFILE_COLUMNS, kinds)))
 
 
 def numeric_profile_approx(df: DataFrame, cols: list[str] | None = None, accuracy: int = 10000) -> DataFrame:
