@@ -208,11 +208,11 @@ def backfill_files(
     return spark.createDataFrame(results, STATUS_SCHEMA)
 
 
-def harmonize_lake(lake: DataFrame) -> DataFrame:
+def harmonize_lake(lake: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Harmonised trips from the lake; each service's rows are selected with
-    a partition filter and renamed with that service's names."""
+    a partition filter and renamed with that service's names.  ``keep`` names more columns to keep."""
     return union_feeds(
-        [harmonize_feed(lake.where(F.col("service_type") == spec.name).drop("service_type"), spec) for spec in (YELLOW, GREEN)]
+        [harmonize_feed(lake.where(F.col("service_type") == spec.name).drop("service_type"), spec, keep) for spec in (YELLOW, GREEN)]
     )
 
 

@@ -9,6 +9,8 @@ task opens its own connection and inserts in batches of ``batch_size`` rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,16 +28,31 @@ def write_table(df: DataFrame, table: str, fmt: str | None = None, options: dict
 
     ``fmt`` names a warehouse connector and ``options`` are passed on to it, e.g. the bucket it stages
     files in; the connector finds the table's name in its option ``table``.  Without ``fmt`` it is a
-    table of the session's catalog, kept at ``path`` if given.
+    table of the session's catalog.  Of a catalog table with a ``path``, each overwrite is a new folder
+    there, to which the table is switched once it is whole; a write that fails leaves the table as it was.
     """
     if fmt:
         df.write.format(fmt).options(**(options or {})).option("table", table).mode(mode).save()
     elif mode == "append" and df.sparkSession.catalog.tableExists(table):
         append_table(df, table)
+    elif mode == "overwrite" and path:
+        _switch_table(df, table, f"{path.rstrip('/')}/version-{uuid.uuid4().hex[:12]}")
     else:
         _writer(df, "parquet", path, options).mode(mode).saveAsTable(table)
 
 
+def _switch_table(df: DataFrame, table: str, folder: str) -> None:
+    spark = df.sparkSession
+    df.write.parquet(folder)
+    columns = spark.read.parquet(folder).dtypes
+    if spark.catalog.tableExists(table) and spark.table(table).dtypes == columns:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=folder, source="parquet")
+
+
 def recreate_empty_table(
     spark: SparkSession, df: DataFrame, table: str, fmt: str = "parquet", path: str | None = None
 ) -> None:
