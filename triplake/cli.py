@@ -78,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     d.add_argument("--years", nargs="+", type=int, required=True)
     d.add_argument("--base_url", required=True, help="folder of the published files; {service} stands for the service")
     d.add_argument("--raw", required=True)
+    d.add_argument("--log", help="fetch only new and changed files, known by this Parquet log of earlier runs")
 
     sl = sub.add_parser("scheduled-load", help="fetch and store the manifest's periods not loaded within a day")
     for name in ("manifest", "ledger", "status", "lake", "landing"):
@@ -128,9 +129,13 @@ def main(argv: list[str] | None = None) -> None:
 
         lake_to_table(spark, args.lake, args.years, args.months, args.table, args.color, args.format, _options(args))
     elif args.command == "download":
-        from triplake.plans.raw_zone import download_raw_zone, published_files
+        from triplake.plans.raw_zone import download_raw_zone, published_files, sync_raw_zone
 
         files = published_files(spark, args.services, args.years, args.base_url)
+        if args.log:
+            for file in sync_raw_zone(files, args.services, args.years, args.raw, args.log).orderBy("source_file").toLocalIterator():
+                print(*file)
+            return
         for period in download_raw_zone(files, args.services, args.years, args.raw).orderBy("service_type", "year", "month").toLocalIterator():
             print(*period)
     elif args.command == "scheduled-load":
