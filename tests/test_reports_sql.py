@@ -30,6 +30,7 @@ CASES = [
     ("fill_missing_passengers", reports.fill_missing_passenger_counts, reports.FILL_MISSING_PASSENGERS_SQL),
     ("passenger_quality_counts", reports.passenger_quality_counts, reports.PASSENGER_QUALITY_COUNTS_SQL),
     ("load_audit", reports.load_audit, reports.LOAD_AUDIT_SQL),
+    ("trip_demand_context", reports.trip_demand_context, reports.TRIP_DEMAND_CONTEXT_SQL),
     ("numeric_profile", reports.numeric_profile, reports.NUMERIC_PROFILE_SQL),
     ("out_of_period_trips", reports.out_of_period_trips, reports.OUT_OF_PERIOD_TRIPS_SQL),
     ("pending_periods", reports.pending, reports.PENDING_PERIODS_SQL),

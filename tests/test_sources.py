@@ -152,3 +152,25 @@ def test_fetch_lands_under_file_uris(spark, tmp_root, scheme):
     row = fetch_manifest(manifest, landing, opener=opener).first()
     assert row.status == "fetched"
     assert spark.read.text(row.landed_path).count() == 2
+
+
+def test_types_of_many_files_are_inferred_together(spark, tmp_root):
+    from triplake.plans.inference import infer_and_convert
+
+    # Made-up files for the test: the same columns with whole numbers, decimals, times, text and nothing.
+    root = os.path.join(tmp_root, "infer these")
+    os.makedirs(root, exist_ok=True)
+    bodies = {"a": ["1,2021-01-01 00:00:00,", "-7,,"], "b": ["3000000000,2021-01-01 00:00:00,x"], "c": ["1.0,5,", "2,2021-01-01 00:00:00,7"], "d": ["1,2021-01-01 00:00:00,"], "e": []}
+    for name, lines in bodies.items():
+        with open(f"{root}/{name}.csv", "w") as out:
+            out.write("\n".join(["n,t,empty", *lines]) + "\n")
+    for _ in range(2):
+        audit = infer_and_convert(spark, [f"{root}/{name}.csv" for name in bodies], f"{root}/out").collect()
+    types = {}
+    for r in sorted(audit, key=lambda r: r.position):
+        types.setdefault(os.path.basename(r.output)[0], []).append(r.data_type)
+    assert types == {"a": ["int", "timestamp_ntz", "string"], "b": ["bigint", "timestamp_ntz", "string"], "c": ["double", "string", "int"], "d": ["int", "timestamp_ntz", "string"]}
+    for name, kinds in types.items():
+        written = spark.read.parquet(f"{root}/out/{name}.parquet")
+        assert [kind for _, kind in written.dtypes] == kinds and written.count() == len(bodies[name])
+    assert spark.read.parquet(f"{root}/out/a.parquet").agg({"n": "sum"}).first()[0] == -6

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions.columns import hour_start, month_start, seconds_between
@@ -148,3 +148,31 @@ def zone_pair_travel_times(yellow: DataFrame, green: DataFrame, fhvhv: DataFrame
         F.percentile("seconds", 0.5).alias("median_seconds"),
         F.percentile("seconds", 0.9).alias("p90_seconds"),
     )
+
+
+def demand_context(trips: DataFrame, fhvhv: DataFrame, minutes: int = 60) -> DataFrame:
+    """Each harmonised trip with what happened in its pickup zone during the time before it.
+
+    ``taxi_pickups``, ``fhvhv_pickups`` and ``taxi_dropoffs`` are counted from ``minutes`` before the pickup until just before it,
+    so trips of the same second do not count for each other.  Without a zone they are null.
+
+    Zones are cut into stretches of ``minutes``, and every event is counted in its own stretch and the next.  A busy
+    zone is thus spread over as many tasks as it has stretches, and all counts come from one window.
+    """
+    second = lambda c: F.datediff(F.to_date(c), F.lit("1970-01-01")).cast("long") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+    span = minutes * 60
+    event = lambda df, zone, time, kind: df.select(F.col(zone).cast("int").alias("zone"), second(F.col(time)).alias("at"), F.lit(kind).alias("kind"))
+    events = event(trips, "PULocationID", "pickup_datetime", "taxi_pickups").unionByName(event(fhvhv, "PULocationID", "pickup_datetime", "fhvhv_pickups"))
+    events = events.unionByName(event(trips, "DOLocationID", "dropoff_datetime", "taxi_dropoffs")).where("zone IS NOT NULL AND at IS NOT NULL")
+    kinds = ["taxi_pickups", "fhvhv_pickups", "taxi_dropoffs"]
+    counts = events.groupBy("zone", "at").agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds))
+    stretch = F.floor(F.col("at") / span)
+    counts = counts.withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
+    rows = trips.select("*", F.col("PULocationID").cast("int").alias("zone"), second(F.col("pickup_datetime")).alias("at"), F.lit(True).alias("trip"))
+    # Trips without zone or time have nothing before them; they are spread out instead of meeting in one task.
+    rows = rows.withColumn("stretch", F.coalesce(F.when(F.col("zone").isNotNull(), stretch), F.xxhash64(*trips.columns)))
+    before = Window.partitionBy("zone", "stretch").orderBy("at").rangeBetween(-span, -1)
+    counted = rows.unionByName(counts, allowMissingColumns=True).select(
+        *trips.columns, "trip", *(F.when(F.col("zone").isNotNull(), F.coalesce(F.sum(kind).over(before), F.lit(0))).alias(kind) for kind in kinds)
+    )
+    return counted.where("trip").drop("trip")

@@ -1,33 +1,28 @@
 """Convert raw CSV files to Parquet with column types inferred per file.
 
-Each file is read on its own so that its types come from its own values (a
-month whose congestion column is empty keeps it as text, a month written with
-``1.0`` integers gets doubles).  Files are independent Spark jobs submitted
-from a small thread pool, so many files convert at once across the cluster.
-Each file's row count is observed during its write, not by a second scan.
+Each file's types come from its own values (a month whose congestion column is
+empty keeps it as text, a month written with ``1.0`` integers gets doubles).  One
+job infers the types of all files: every value tells the narrowest type that
+holds it, and an aggregate merges these per file and column.  Files that agree in
+columns and types are then converted by one job together.
 """
 
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triplake.sources.csv import read_csv_inferred
+from triplake.session import stored
+from triplake.sinks.staged import discard, hidden_folder, publish
+from triplake.sources.csv import as_paths, cast_by_name, files_by_header, read_csv_text
+from triplake.sources.rawcsv import parse_timestamp_text
 
-AUDIT = T.StructType(
-    [
-        T.StructField("source_file", T.StringType()),
-        T.StructField("output", T.StringType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("data_type", T.StringType()),
-        T.StructField("row_count", T.LongType()),
-    ]
-)
+#: Types from narrow to wide, each with a bit of its own.
+INT, BIGINT, DOUBLE, TIMESTAMP, STRING = (1 << k for k in range(5))
 
 
 def parquet_name(source_file: str) -> str:
@@ -38,23 +33,65 @@ def parquet_name(source_file: str) -> str:
     return name + ".parquet"
 
 
-def convert_file(spark: SparkSession, source_file: str, output_root: str) -> list[tuple]:
-    """Infer one file's types, write it as Parquet, and describe the result."""
-    df = read_csv_inferred(spark, source_file)
-    obs = Observation(f"rows:{source_file}")
-    target = f"{output_root.rstrip('/')}/{parquet_name(source_file)}"
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
-    rows = obs.get["rows"]
-    return [
-        (source_file, target, pos, f.name, f.dataType.simpleString(), rows)
-        for pos, f in enumerate(df.schema.fields, start=1)
-    ]
-
-
-def infer_and_convert(spark: SparkSession, files: list[str], output_root: str, parallel: int = 8) -> DataFrame:
-    """Convert every file; return one audit row per (file, column) with the
-    inferred type and the file's row count."""
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        results = list(pool.map(lambda f: convert_file(spark, f, output_root), files))
-    rows = [r for per_file in results for r in per_file]
-    return spark.createDataFrame(rows, AUDIT)
+def narrowest(value: Column) -> Column:
+    """The bit of the narrowest type that holds a text; null for null."""
+    whole = value.rlike(r"^[+-]?\d+$")
+    return (
+        F.when(value.isNull(), None)
+        .when(whole & value.try_cast("int").isNotNull(), INT)
+        .when(whole & value.try_cast("bigint").isNotNull(), BIGINT)
+        .when(value.try_cast("double").isNotNull(), DOUBLE)
+        .when(parse_timestamp_text(value).isNotNull(), TIMESTAMP)
+        .otherwise(STRING)
+    )
+
+
+def merged_type(bits: Column) -> Column:
+    """The type that holds all values whose bits these are; text if there are none."""
+    has = lambda kinds: bits.bitwiseAND(F.lit(kinds)) != 0
+    mixed = has(TIMESTAMP) & has(INT | BIGINT | DOUBLE)
+    return (
+        F.when(F.coalesce(bits, F.lit(0)) == 0, "string").when(has(STRING) | mixed, "string").when(has(TIMESTAMP), "timestamp_ntz")
+        .when(has(DOUBLE), "double").when(has(BIGINT), "bigint").otherwise("int")
+    )
+
+
+def inferred_types(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``(file, columns, types, rows)`` of every CSV file with data lines, inferred in one job."""
+    parts = []
+    for files in files_by_header(spark, paths):
+        text = read_csv_text(spark, files)
+        names = text.columns
+        numbered = text.toDF(*(f"c{k}" for k in range(len(names)))).select("*", F.col("_metadata.file_path").alias("file"))
+        found = numbered.groupBy("file").agg(F.count("*").alias("rows"), F.array(*(merged_type(F.bit_or(narrowest(F.col(f"c{k}")))) for k in range(len(names)))).alias("types"))
+        parts.append(found.select("file", F.array(*map(F.lit, names)).alias("columns"), "types", "rows"))
+    if not parts:
+        return spark.createDataFrame([], "file string, columns array<string>, types array<string>, rows long")
+    return stored(reduce(DataFrame.unionByName, parts))
+
+
+def infer_and_convert(spark: SparkSession, files: list[str], output_root: str) -> DataFrame:
+    """Convert every file to ``{output_root}/{its name}.parquet``, in place of an earlier one.
+
+    Returns one audit row per (file, column) with the inferred type and the file's row
+    count.  Files without data lines are left out.
+    """
+    found = inferred_types(spark, files)
+    alike = found.groupBy("columns", "types").agg(F.collect_list("file").alias("files")).collect()
+    for group in alike:
+        schema = T.StructType([T.StructField(name, T._parse_datatype_string(kind)) for name, kind in zip(group["columns"], group["types"])])
+        text = read_csv_text(spark, as_paths(group["files"])).select("*", F.col("_metadata.file_path").alias("_file"))
+        typed, _ = cast_by_name(text, schema)
+        staging = hidden_folder(output_root, "staged")
+        try:
+            number = F.array_position(F.array(*map(F.lit, group["files"])), F.col("_file")).alias("_number")
+            typed.select(*schema.names, number).write.partitionBy("_number").parquet(staging)
+            for place, name in enumerate(group["files"], 1):
+                publish(spark, f"{staging}/_number={place}", f"{output_root.rstrip('/')}/{parquet_name(name)}")
+        finally:
+            discard(spark, staging)
+    outputs = spark.createDataFrame([(name, f"{output_root.rstrip('/')}/{parquet_name(name)}") for group in alike for name in group["files"]], "source_file string, output string")
+    audit = found.select(F.col("file").alias("source_file"), "rows", F.posexplode(F.arrays_zip("columns", "types")).alias("place", "c"))
+    return audit.join(F.broadcast(outputs), "source_file").select(
+        "source_file", "output", (F.col("place") + 1).alias("position"), F.col("c.columns").alias("column_name"), F.col("c.types").alias("data_type"), F.col("rows").alias("row_count")
+    )

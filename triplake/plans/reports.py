@@ -594,3 +594,34 @@ SELECT service_type, COUNT(*) FILTER (WHERE used) AS trips,
        regr_r2(y, x) FILTER (WHERE used) AS r2
 FROM u GROUP BY 1
 """
+
+
+CONTEXT_COLUMNS = ["service_type", "pickup_datetime", "PULocationID", "DOLocationID", "trip_distance", "fare_amount", "tip_amount", "taxi_pickups", "fhvhv_pickups", "taxi_dropoffs"]
+
+
+def trip_demand_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every taxi trip with the pickups and freed cabs in its zone during the hour before."""
+    return market.demand_context(_trips(spark, tables_dir), read_table(spark, tables_dir, "fhvhv_trips")).select(*CONTEXT_COLUMNS)
+
+
+TRIP_DEMAND_CONTEXT_SQL = """
+WITH trips AS (
+    SELECT 'yellow' AS service_type, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+           PULocationID, DOLocationID, trip_distance, fare_amount, tip_amount FROM yellow_trips
+    UNION ALL
+    SELECT 'green', lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID, trip_distance, fare_amount, tip_amount FROM green_trips),
+events AS (
+    SELECT *, PULocationID AS zone, pickup_datetime AS t, true AS own, 1 AS p, 0 AS f, 0 AS d FROM trips
+    UNION ALL BY NAME
+    SELECT PULocationID AS zone, pickup_datetime AS t, false AS own, 0 AS p, 1 AS f, 0 AS d FROM fhvhv_trips
+    UNION ALL BY NAME
+    SELECT DOLocationID AS zone, dropoff_datetime AS t, false AS own, 0 AS p, 0 AS f, 1 AS d FROM trips),
+counted AS (
+    SELECT *, sum(p) OVER w AS a, sum(f) OVER w AS b, sum(d) OVER w AS c FROM events
+    WINDOW w AS (PARTITION BY zone ORDER BY t RANGE BETWEEN INTERVAL 60 MINUTES PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING))
+SELECT service_type, pickup_datetime, PULocationID, DOLocationID, trip_distance, fare_amount, tip_amount,
+       CASE WHEN zone IS NOT NULL THEN CAST(COALESCE(a, 0) AS BIGINT) END AS taxi_pickups,
+       CASE WHEN zone IS NOT NULL THEN CAST(COALESCE(b, 0) AS BIGINT) END AS fhvhv_pickups,
+       CASE WHEN zone IS NOT NULL THEN CAST(COALESCE(c, 0) AS BIGINT) END AS taxi_dropoffs
+FROM counted WHERE own
+"""
