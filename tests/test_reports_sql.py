@@ -30,6 +30,7 @@ CASES = [
     ("fill_missing_passengers", reports.fill_missing_passenger_counts, reports.FILL_MISSING_PASSENGERS_SQL),
     ("passenger_quality_counts", reports.passenger_quality_counts, reports.PASSENGER_QUALITY_COUNTS_SQL),
     ("load_audit", reports.load_audit, reports.LOAD_AUDIT_SQL),
+    ("trip_hour_supply", reports.trip_hour_supply, reports.TRIP_HOUR_SUPPLY_SQL),
     ("trip_demand_context", reports.trip_demand_context, reports.TRIP_DEMAND_CONTEXT_SQL),
     ("numeric_profile", reports.numeric_profile, reports.NUMERIC_PROFILE_SQL),
     ("out_of_period_trips", reports.out_of_period_trips, reports.OUT_OF_PERIOD_TRIPS_SQL),
@@ -60,3 +61,9 @@ def test_report_matches_sql(spark, tables, name, query, sql):
     path, con = tables
     ok, msg = compare(query(spark, path), con, sql)
     assert ok, msg
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, data_root):
+    joined = reports.trip_hour_supply(spark, os.path.join(data_root, "sf0.001"))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan

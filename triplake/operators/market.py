@@ -176,3 +176,15 @@ def demand_context(trips: DataFrame, fhvhv: DataFrame, minutes: int = 60) -> Dat
         *trips.columns, "trip", *(F.when(F.col("zone").isNotNull(), F.coalesce(F.sum(kind).over(before), F.lit(0))).alias(kind) for kind in kinds)
     )
     return counted.where("trip").drop("trip")
+
+
+SUPPLY_KEYS = ["PULocationID", "hour"]
+
+
+def trips_with_supply(trips: DataFrame, supply: DataFrame) -> DataFrame:
+    """Each trip with the row of :func:`zone_hour_supply_mix` for its pickup zone and hour.
+
+    ``trips`` have the column ``hour``.  If both are tables bucketed by zone and hour, the join needs no shuffle.
+    Trips without a zone keep nulls.
+    """
+    return trips.join(supply.hint("merge"), SUPPLY_KEYS, "left")

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,41 +36,19 @@ STATUS_SCHEMA = "service_type string, year int, month int, status string, rows_l
 log = logging.getLogger(__name__)
 
 
-def _list(values) -> F.Column:
-    return F.array(*[F.lit(v) for v in values])
-
-
 def requested_periods(
     lines: DataFrame,
     services: list[str] | None = None,
     years: list[int] | None = None,
     months: list[int] | None = None,
 ) -> DataFrame:
-    """Periods to load.  Missing lists default to every service and year
-    named by the files and every month of those years."""
-    spark = lines.sparkSession
-    services = services if services is not None or years is None else [YELLOW.name, GREEN.name]
-    if services is not None and years is not None:
-        base = spark.range(1).select(F.explode(_list(services)).alias("service_type"))
-        base = base.select("service_type", F.explode(_list(years)).alias("year"))
-    else:
-        svc, year, _ = rawcsv.file_period("source_file")
-        named = lines.where(F.col("line_number") == 1).select(svc.alias("service_type"), year.alias("year"))
-        spans = named.groupBy("service_type").agg(F.min("year").alias("y0"), F.max("year").alias("y1"))
-        if services is not None:
-            # A requested service without files is asked for in the years of all files.
-            asked = spark.range(1).select(F.explode(_list(services)).alias("service_type"))
-            whole = named.agg(F.min("year"), F.max("year")).first()
-            spans = asked.join(spans, "service_type", "left").select(
-                "service_type", *(F.coalesce(c, F.lit(y)).alias(c) for c, y in zip(("y0", "y1"), whole))
-            ).where("y0 IS NOT NULL")
-        base = spans.select("service_type", F.explode(F.sequence("y0", "y1")).alias("year"))
-    month_list = _list(months) if months is not None else F.sequence(F.lit(1), F.lit(12))
-    return (
-        base.select("service_type", F.col("year").cast("int").alias("year"), F.explode(month_list).alias("month"))
-        .withColumn("month", F.col("month").cast("int"))
-        .distinct()
-    )
+    """Periods to load.  Missing lists default to both taxi services, every year that
+    any file names, and every month."""
+    if years is None:
+        named = lines.where("line_number = 1").select(rawcsv.file_period("source_file")[1].alias("year"))
+        years = [r["year"] for r in named.where("year IS NOT NULL").distinct().collect()]
+    asked = product(services or [YELLOW.name, GREEN.name], years, months or range(1, 13))
+    return lines.sparkSession.createDataFrame(sorted(set(asked)), "service_type string, year int, month int")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

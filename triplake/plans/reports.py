@@ -9,6 +9,7 @@ after the tables; the test suite runs them in DuckDB and compares.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,10 @@ from triplake.operators import profile as profiles
 from triplake.operators.clean import drop_zero_passengers, fill_missing_passengers
 from triplake.operators.harmonize import common_columns_union, harmonized_trips
 from triplake.operators.ledger import pending_periods, record_attempts
+from triplake.functions.columns import hour_start
 from triplake.schemas import GREEN, YELLOW
 from triplake.session import fresh_dir
+from triplake.sinks.tables import write_bucketed
 from triplake.sources.tables import read_table
 
 
@@ -625,3 +628,31 @@ SELECT service_type, pickup_datetime, PULocationID, DOLocationID, trip_distance,
        CASE WHEN zone IS NOT NULL THEN CAST(COALESCE(c, 0) AS BIGINT) END AS taxi_dropoffs
 FROM counted WHERE own
 """
+
+
+SUPPLY_COLUMNS = ["service_type", "pickup_datetime", "PULocationID", "hour", "total_amount", "taxi_trips", "fhvhv_trips", "fhvhv_share"]
+
+
+def trip_hour_supply(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
+    """Every taxi trip with the taxi and for-hire trips of its pickup zone and hour, joined from two bucketed tables."""
+    root, name = fresh_dir(spark, "trip_hour_supply"), f"supply_{uuid.uuid4().hex[:8]}"
+    trips = _trips(spark, tables_dir).withColumn("hour", hour_start("pickup_datetime"))
+    tables = {"trips": trips, "mix": market.zone_hour_supply_mix(*_three_feeds(spark, tables_dir))}
+    for part, rows in tables.items():
+        write_bucketed(rows, f"{name}_{part}", market.SUPPLY_KEYS, buckets, f"{root}/{part}")
+    return market.trips_with_supply(spark.table(f"{name}_trips"), spark.table(f"{name}_mix")).select(*SUPPLY_COLUMNS)
+
+
+TRIP_HOUR_SUPPLY_SQL = """
+WITH taxi AS (
+    SELECT 'yellow' AS service_type, tpep_pickup_datetime AS pickup_datetime, PULocationID, total_amount FROM yellow_trips
+    UNION ALL SELECT 'green', lpep_pickup_datetime, PULocationID, total_amount FROM green_trips),
+taxis AS (SELECT PULocationID, date_trunc('hour', pickup_datetime) AS hour, count(*) AS n FROM taxi GROUP BY ALL),
+hired AS (SELECT PULocationID, date_trunc('hour', pickup_datetime) AS hour, count(*) AS n FROM fhvhv_trips GROUP BY ALL)
+SELECT t.service_type, t.pickup_datetime, t.PULocationID, date_trunc('hour', t.pickup_datetime) AS hour, t.total_amount,
+       a.n AS taxi_trips, CASE WHEN a.n IS NOT NULL THEN COALESCE(h.n, 0) END AS fhvhv_trips,
+       COALESCE(h.n, 0) / CAST(COALESCE(h.n, 0) + a.n AS DOUBLE) AS fhvhv_share
+FROM taxi t
+LEFT JOIN taxis a ON a.PULocationID = t.PULocationID AND a.hour = date_trunc('hour', t.pickup_datetime)
+LEFT JOIN hired h ON h.PULocationID = t.PULocationID AND h.hour = date_trunc('hour', t.pickup_datetime)
+"""

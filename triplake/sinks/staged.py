@@ -61,14 +61,15 @@ def stage_periods(rows: DataFrame, folder: str, columns: list[str], periods: lis
     return found
 
 
-def publish(spark: SparkSession, folder: str, target: str) -> None:
+def publish(spark: SparkSession, folder: str, target: str) -> str | None:
     """Move a staged folder to ``target``.
 
-    What was there is not deleted but moved to a hidden folder beside it.
+    What was there is not deleted but moved to a hidden folder beside it, which is returned.
     """
     (source, store), (goal, _) = _file_system(spark, folder), _file_system(spark, target)
     parent = goal.getParent()
     store.mkdirs(parent)
+    aside = None
     if store.exists(goal):
         aside, _ = _file_system(spark, hidden_folder(parent.toString(), "replaced"))
         store.mkdirs(aside)
@@ -76,6 +77,7 @@ def publish(spark: SparkSession, folder: str, target: str) -> None:
             raise OSError(f"cannot move {target} aside")
     if not store.rename(source, goal):
         raise OSError(f"cannot publish {folder} as {target}")
+    return aside.toString() if aside else None
 
 
 def publish_files(spark: SparkSession, folder: str, columns: list[str], root: str) -> None:
@@ -104,6 +106,6 @@ def publish_files(spark: SparkSession, folder: str, columns: list[str], root: st
 
 
 def discard(spark: SparkSession, folder: str) -> None:
-    """Delete what is left of a folder of :func:`stage_periods`."""
+    """Delete a folder that this run has made."""
     place, store = _file_system(spark, folder)
     store.delete(place, True)

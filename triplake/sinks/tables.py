@@ -53,6 +53,17 @@ def _switch_table(df: DataFrame, table: str, folder: str) -> None:
         spark.catalog.createTable(table, path=folder, source="parquet")
 
 
+def write_bucketed(df: DataFrame, table: str, keys: list[str], buckets: int, path: str) -> None:
+    """Replace catalog table ``table``, at ``path``, with the rows of ``df`` dealt into ``buckets`` by ``keys``.
+
+    Tables with the same number of buckets over the same keys are joined and grouped by these keys
+    without a shuffle.  Worth it for tables that are joined more often than written; keep the buckets
+    in proportion to the data, some hundred MB each.
+    """
+    rows = df.repartition(buckets, *keys)
+    rows.write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(table)
+
+
 def recreate_empty_table(
     spark: SparkSession, df: DataFrame, table: str, fmt: str = "parquet", path: str | None = None
 ) -> None:
