@@ -258,6 +258,25 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert decontamination.overlaps(docs.limit(0), bench).count() == 0
 
 
+def test_short_items_match_brute_force(spark):
+    rng = random.Random(11)
+    some = lambda n: [rng.choice("abcdefg") * 2 for _ in range(n)]
+    items = {n: some(n) for n in range(1, 9)}
+    texts = [some(rng.randint(0, 40)) for _ in range(120)]
+    for k, text in enumerate(texts):
+        part = list(items[k % 8 + 1])
+        if len(part) > 4:
+            part[rng.randrange(len(part))] = "new"
+        text[len(text) // 2 : len(text) // 2] = part
+    bench = spark.createDataFrame([(n, " ".join(t)) for n, t in items.items()], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.overlaps(table(spark, [" ".join(t) for t in texts]), bench).collect()}
+    agreeing = lambda text, item, at: sum(0 <= at + i < len(text) and text[at + i] == w for i, w in enumerate(item))
+    want = {(k, n) for k, text in enumerate(texts) for n, item in items.items() if any(agreeing(text, item, at) >= 0.8 * n for at in range(-n, len(text)))}
+    # A word that is replaced by the text's end or beginning may be missed.
+    inside = {(k, n) for k, text in enumerate(texts) for n, item in items.items() if any(agreeing(text, item, at) >= 0.8 * n for at in range(len(text) - n + 1))}
+    assert inside <= got <= want and len(inside) > 120
+
+
 @pytest.mark.parametrize("size", range(15, 21))
 def test_some_seed_survives_replaced_words(size):
     seeds = [{at + i for i in mask} for mask in decontamination.MASKS for at in range(size - max(mask))]

@@ -9,6 +9,8 @@ words (all of a shorter item) agrees in at least ``AGREE`` of its places.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from triplake.llm.common import broadcast_if_small, drop_ids, let, stored
 #: Places of a window that each seed looks at.  Wherever words are replaced in a passage of 15
 #: words or more that still agrees in ``AGREE`` of its places, one of these seeds stays whole.
 MASKS = ((0, 1, 2, 4, 7, 8), (0, 1, 3, 5, 6, 9), (0, 2, 3, 4, 8, 10), (0, 6, 8, 9, 10, 11))
+#: Items with fewer words have seeds as long as themselves.
+SHORTEST = min(max(mask) for mask in MASKS) + 1
 OVERLAP = 20
 AGREE = 0.8
 
@@ -26,6 +30,12 @@ def normal_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
+def short_masks(size: int, agree: float = AGREE) -> tuple[tuple[int, ...], ...]:
+    """Places that the seeds of an item of fewer than :data:`SHORTEST` words look at: all, or all but one if one may be replaced."""
+    places = tuple(range(size))
+    return tuple(places[:k] + places[k + 1 :] for k in places) if agree * size <= size - 1 else (places,)
+
+
 def seeds(rows: DataFrame, masks: tuple[tuple[int, ...], ...] = MASKS) -> DataFrame:
     """One row per seed of the column ``tokens``, with ``seed`` and its place ``at``; other columns stay."""
     span = min(max(m) for m in masks) + 1
@@ -45,14 +55,17 @@ def best_stretch(same: Column, length: Column) -> Column:
 def overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", overlap: int = OVERLAP, agree: float = AGREE) -> DataFrame:
     """``(doc_id, item_id, agreeing, compared)`` for each document that holds a passage of an item.
 
-    Texts shorter than a seed's window have no seeds and match nothing.  Rows that
-    share a ``doc_id`` are one document; a null ``doc_id`` or ``item_id`` is reported as such.
+    Items without words match nothing.  Rows that share a ``doc_id`` are one document; a null
+    ``doc_id`` or ``item_id`` is reported as such.
     """
-    items = benchmark.select("item_id", normal_words(F.col("text")).alias("tokens"))
-    table = stored(seeds(items).select("item_id", F.col("tokens").alias("item"), F.col("at").alias("item_at"), F.col("seed").alias("item_seed")).distinct())
-    known = table.select("item_seed").distinct()
-    training = seeds(docs.select("doc_id", normal_words(F.col(text)).alias("tokens")))
-    hits = training.join(broadcast_if_small(stored(known)), F.col("seed") == F.col("item_seed"), "left_semi")
+    items = stored(benchmark.select("item_id", normal_words(F.col("text")).alias("tokens")))
+    texts = docs.select("doc_id", normal_words(F.col(text)).alias("tokens"))
+    lengths = items.select(F.size("tokens").alias("n")).where(F.col("n").between(1, SHORTEST - 1)).distinct().collect()
+    kinds = [(items, MASKS), *((items.where(F.size("tokens") == n), short_masks(n, agree)) for (n,) in sorted(lengths))]
+    table = reduce(DataFrame.unionByName, (seeds(rows, masks) for rows, masks in kinds))
+    table = stored(table.select("item_id", F.col("tokens").alias("item"), F.col("at").alias("item_at"), F.col("seed").alias("item_seed")).distinct())
+    known = broadcast_if_small(stored(table.select("item_seed").distinct()))
+    hits = reduce(DataFrame.unionByName, (seeds(texts, masks).join(known, F.col("seed") == F.col("item_seed"), "left_semi") for _, masks in kinds))
     # The document's words around the hit, enough to cover any item laid on it.
     reach = table.agg(F.max(F.size("item"))).first()[0] or 0
     first = F.greatest(F.col("at") - reach, F.lit(0))

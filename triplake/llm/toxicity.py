@@ -14,6 +14,7 @@ with a neighbour, that clean texts use no less than toxic ones.
 from __future__ import annotations
 
 import unicodedata
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -111,8 +112,12 @@ class Lexicon:
         met, excepted = [], []
         for last, (length, weight, exception) in self.automaton.iter(text):
             (excepted if exception else met).append((last + 1 - length, last + 1, weight))
+        longest = max(map(len, self.exceptions), default=0)
+        ends = [end for _, end, _ in excepted]
         for start, end, weight in met:
-            if not any(a <= start and end <= b for a, b, _ in excepted):
+            # Matches come by their ends, so only those that end soon after the term can cover it.
+            near = excepted[bisect_left(ends, end) : bisect_right(ends, start + longest)]
+            if not any(a <= start for a, *_ in near):
                 yield start, end, weight
 
     def density(self, text: str | None) -> float:
