@@ -11,8 +11,8 @@ from collections import Counter
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from triplake.plans.clustering import load_clustered, trips_of_zones, z_order
-from triplake.schemas import YELLOW
+from compare import compare, duckdb_views
+from triplake.plans.clustering import LAKE_ZONE_LOOKUP_SQL, lake_zone_lookup, load_clustered, trips_of_zones, z_order
 
 
 def read_share(root, zone, start, end):
@@ -62,11 +62,6 @@ def test_curve_takes_bits_in_turns(spark):
 
 
 def test_lookup_of_the_trip_table(spark, data_root):
-    root = tempfile.mkdtemp()
-    trips = spark.read.parquet(f"{data_root}/sf0.001/yellow_trips.parquet")
-    load_clustered(trips, root)
-    start, end = dt.datetime(2021, 2, 26), dt.datetime(2021, 3, 5)
-    got = trips_of_zones(spark, root, [142], start, end)
-    want = trips.where((F.col("PULocationID") == 142) & (F.col("tpep_pickup_datetime") >= start) & (F.col("tpep_pickup_datetime") < end))
-    assert got.columns == YELLOW.column_names
-    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+    folder = f"{data_root}/sf0.001"
+    ok, difference = compare(lake_zone_lookup(spark, folder), duckdb_views(folder), LAKE_ZONE_LOOKUP_SQL)
+    assert ok, difference

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from triplake.functions.columns import ntz_literal
 from triplake.plans.lake import PERIOD_COLUMNS, with_file_period
+from triplake.session import fresh_dir
+from triplake.sources.tables import read_table
 
 ZONE_BITS = 9
 HOUR_BITS = 10
@@ -52,3 +54,20 @@ def trips_of_zones(
     """All trips picked up in some zones from ``start`` until before ``end``, whichever file brought them."""
     lake = spark.read.parquet(lake_root)
     return lake.where(F.col(zone).isin(*zones) & (F.col(time) >= ntz_literal(start)) & (F.col(time) < ntz_literal(end))).drop(*PERIOD_COLUMNS)
+
+
+LOOKUP_ZONES = [142]
+LOOKUP_START, LOOKUP_END = dt.datetime(2021, 2, 26), dt.datetime(2021, 3, 5)
+
+
+def lake_zone_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yellow trips of one zone and week, from an arranged lake."""
+    root = fresh_dir(spark, "lake_zone_lookup")
+    load_clustered(read_table(spark, tables_dir, "yellow_trips"), root)
+    return trips_of_zones(spark, root, LOOKUP_ZONES, LOOKUP_START, LOOKUP_END)
+
+
+LAKE_ZONE_LOOKUP_SQL = """
+SELECT * FROM yellow_trips
+WHERE PULocationID = 142 AND tpep_pickup_datetime >= TIMESTAMP '2021-02-26' AND tpep_pickup_datetime < TIMESTAMP '2021-03-05'
+"""
