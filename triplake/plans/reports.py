@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplake.operators import enrich, market, quality, revenue, scoring
+from triplake.operators import enrich, forecast, market, quality, revenue, scoring
 from triplake.operators import profile as profiles
 from triplake.operators.clean import drop_zero_passengers, fill_missing_passengers
 from triplake.operators.harmonize import common_columns_union, harmonized_trips
@@ -656,3 +656,38 @@ FROM taxi t
 LEFT JOIN taxis a ON a.PULocationID = t.PULocationID AND a.hour = date_trunc('hour', t.pickup_datetime)
 LEFT JOIN hired h ON h.PULocationID = t.PULocationID AND h.hour = date_trunc('hour', t.pickup_datetime)
 """
+
+
+def zone_demand_forecast(
+    spark: SparkSession, tables_dir: str, start: dt.datetime = dt.datetime(2021, 12, 1), end: dt.datetime = dt.datetime(2022, 1, 1)
+) -> DataFrame:
+    """Pickups of all services per zone and hour of a month, forecast from the four weeks before it."""
+    feeds = zip(_three_feeds(spark, tables_dir), ("tpep_pickup_datetime", "lpep_pickup_datetime", "pickup_datetime"))
+    return forecast.demand_forecast(list(feeds), read_table(spark, tables_dir, "taxi_zones"), start, end)
+
+
+ZONE_DEMAND_FORECAST_SQL = """
+WITH zones AS (SELECT DISTINCT LocationID AS zone FROM taxi_zones WHERE LocationID IS NOT NULL),
+pickups AS (
+    SELECT PULocationID AS zone, tpep_pickup_datetime AS t FROM yellow_trips
+    UNION ALL SELECT PULocationID, lpep_pickup_datetime FROM green_trips
+    UNION ALL SELECT PULocationID, pickup_datetime FROM fhvhv_trips),
+counts AS (SELECT zone, date_trunc('hour', t) AS hour, count(*) AS n FROM pickups SEMI JOIN zones USING (zone) GROUP BY ALL),
+past AS (
+    SELECT zone, dayofweek(hour) AS d, hour(hour) AS h, sum(n) AS k FROM counts
+    WHERE hour >= TIMESTAMP '2021-11-03' AND hour < TIMESTAMP '2021-12-01' GROUP BY ALL),
+cells AS (
+    SELECT zone, d, h, COALESCE(k, 0) AS k,
+           sum(COALESCE(k, 0)) OVER (PARTITION BY zone) * sum(COALESCE(k, 0)) OVER (PARTITION BY d, h)
+               / CAST((SELECT sum(k) FROM past) AS DOUBLE) AS e
+    FROM zones CROSS JOIN range(7) days(d) CROSS JOIN range(24) hours(h) LEFT JOIN past USING (zone, d, h)),
+spread AS (SELECT sum(e * e) AS squares, sum((k - e) * (k - e) - e) AS excess FROM cells),
+rates AS (
+    SELECT zone, d, h, k / 4.0 AS usual,
+           CASE WHEN excess > 0 THEN e * (k + squares / excess) / (e + squares / excess) ELSE e END / 4 AS forecast
+    FROM cells CROSS JOIN spread)
+SELECT zone, CAST(s.hour AS TIMESTAMP) AS hour, COALESCE(n, 0) AS trips, CAST(usual AS DOUBLE) AS usual, forecast
+FROM rates
+JOIN range(TIMESTAMP '2021-12-01', TIMESTAMP '2022-01-01', INTERVAL 1 HOUR) s(hour) ON d = dayofweek(s.hour) AND h = hour(s.hour)
+LEFT JOIN counts USING (zone, hour)
+"""
