@@ -62,6 +62,18 @@ def test_host_rate_is_shrunk(spark):
     assert [r["host"] for r in hosts.collect()] == ["bad"]
 
 
+def test_a_bad_host_is_rejected_with_its_passing_pages(spark):
+    plain = lambda k: " ".join(f"w{k}x{j}" for j in range(60))
+    marked = lambda k: plain(k) + " ###### $$$$$$"
+    rows = [(k, marked(k) if k < 190 else plain(k), "noisy") for k in range(200)]
+    rows += [(1000 + k, "too short" if k % 3 else plain(k), "half") for k in range(12)]
+    rows += [(2000 + k, marked(k) if k % 9 == 0 else plain(k), f"s{k % 7}") for k in range(500)]
+    rows += [(3000, marked(1), "single"), (3001, plain(2), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = {r["doc_id"] for r in host_rules.keep_good(docs).collect()}
+    assert left == {i for i, text, source in rows if source != "noisy" and text != "too short"}
+
+
 def test_rules_keep_columns_and_empty_tables(spark):
     rows = [(1, " ".join(map(str, range(80))), "s", 5), (1, "short", "s", 6), (2, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, kept int")
