@@ -7,6 +7,7 @@ import io
 import math
 import random
 from collections import Counter
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
@@ -107,10 +108,12 @@ def test_rules_and_aliases(spark):
         "https://mirror.com/1/": (None, "block"),
         "http://far.com/2": (None, "block"),
         "http://saved.com/3": (None, "allow"),
+        "http://example.com/de": (None, "block"),
+        "http://example.com/d": (None, "allow"),
         "nonsense": (None, "allow"),
         None: (None, "allow"),
     }
-    links = [("http://mirror.com/1", "http://x.net/a"), ("http://far.com/2", "http://mirror.com/1"), ("http://saved.com/3", "http://y.net/"), ("http://saved.com/3", "http://b.org/fr/"), (None, "http://x.net/a")]
+    links = [("http://mirror.com/1", "http://x.net/a"), ("http://far.com/2", "http://mirror.com/1"), ("http://saved.com/3", "http://y.net/"), ("http://saved.com/3", "http://b.org/fr/"), (None, "http://x.net/a"), ("http://example.com/de", "http://example.com/de/")]
     rules = spark.createDataFrame(url_rules.RULES, "rule_host string, rule_path string, action string")
     table = spark.createDataFrame(list(enumerate(urls)) * 2, "id long, url string")
     got = url_rules.judge(table, spark.createDataFrame(links, "url string, target string"), rules).collect()
@@ -127,6 +130,14 @@ def test_links_in_html(spark):
     assert {tuple(r) for r in url_rules.page_links(pages).collect()} == {("http://a.org/q?1", "http://a.org/b"), ("http://a.org/q?1", "https://t.org/x")}
 
 
+def test_relative_links_are_resolved(spark):
+    cases = [("http://a.org/x/y?q=1", t) for t in ("b.html", "./b?c=../d", "../b/", "../../../b", "..", "/m/../n", "?id=1", "#top", "//t.org/z", "https://t.org/z", "mailto:a", "b:c/d")]
+    cases += [("https://a.org", "b"), ("https://a.org?q=/r/", "b"), ("https://a.org/x/", "b"), ("ftp://a.org/x/", "//b")]
+    rows = spark.createDataFrame(cases, "url string, target string").select("url", "target", url_rules.absolute(F.col("url"), F.col("target")).alias("whole"))
+    for url, target, whole in rows.collect():
+        assert whole == urljoin(url, target), (url, target)
+
+
 def test_quality_is_learnt(spark):
     """Made-up labels: shouted and symbol-ridden texts are bad."""
     rng = random.Random(6)

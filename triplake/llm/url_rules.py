@@ -48,9 +48,31 @@ def page_links(pages: DataFrame) -> DataFrame:
     canonical = F.when(F.col("tag").rlike(r"(?i)\brel\s*=\s*[\"']?canonical"), F.regexp_extract("tag", r"(?i)\bhref" + ATTRIBUTE, 1))
     refresh = F.when(F.col("tag").rlike(r"(?i)http-equiv\s*=\s*[\"']?refresh"), F.regexp_extract("tag", r"""(?i)\burl\s*=\s*['"]?([^"'\s>]+)""", 1))
     target = F.coalesce(canonical, refresh)
-    site = F.regexp_extract("url", r"^(.*?://[^/?#]*)", 1)
-    whole = F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(target.startswith("/"), F.concat(site, target)).otherwise(target)
-    return found.select("url", whole.alias("target")).where("target LIKE '%://%'")
+    return found.select("url", absolute(F.col("url"), target).alias("target")).where("target LIKE '%://%'")
+
+
+def absolute(url: Column, target: Column) -> Column:
+    """``target`` as a link on the page ``url``: relative ones are resolved against the page's address."""
+    site, page = F.regexp_extract(url, r"^(.*?://[^/?#]*)", 1), F.regexp_extract(url, r"(?s)^([^?#]*)", 1)
+    folder = F.coalesce(F.nullif(F.regexp_extract(path_of(url), r"(?s)^(.*/)", 1), F.lit("")), F.lit("/"))
+    path, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    whole_path = F.when(target.startswith("/"), path).otherwise(F.concat(folder, path))
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(url, "^(.*?:)//", 1), target))
+        .when(target.startswith("?"), F.concat(page, rest))
+        .when(path == "", F.concat(F.regexp_extract(url, r"(?s)^([^#]*)", 1), rest))
+        .otherwise(F.concat(site, without_dots(whole_path), rest))
+    )
+
+
+def without_dots(path: Column) -> Column:
+    """A path that begins with a slash, with ``.`` and ``..`` folders followed."""
+    # A dot at the end names a folder.
+    parts = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    follow = lambda done, part: F.when(part == ".", done).when(part == "..", up(done)).otherwise(F.concat(done, F.array(part)))
+    return F.array_join(F.aggregate(parts, F.array().cast("array<string>"), follow), "/")
 
 
 def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -89,7 +111,10 @@ def judge(urls: DataFrame, links: DataFrame, rules: DataFrame) -> DataFrame:
     node = scramble(page_key(F.col("url")))
     # Aliases count with their own rules, whether or not they are among the pages.
     known = with_rules(split(ends), rules).select(node.alias("node"), "action")
-    named = stored(components(edges))
+    named = components(edges)
+    # Addresses of one page that link only to each other, as with and without a last slash, are a group too.
+    alone = edges.where("a = b").select(scramble(F.col("a")).alias("node")).distinct().join(named, "node", "left_anti")
+    named = stored(named.unionByName(alone.select("node", F.col("node").alias("root"))))
     groups = known.join(named, "node").groupBy("root").agg(F.max(F.col("action") == "block").alias("blocked"), F.max(F.col("action") == "allow").alias("allowed"))
     blocked = groups.where("blocked AND NOT coalesce(allowed, false)").select("root")
     banned = stored(named.join(blocked, "root").select(F.col("node").alias("banned")).distinct())
