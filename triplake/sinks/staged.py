@@ -9,6 +9,8 @@ what they had.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,22 @@ def hidden_folder(root: str, purpose: str) -> str:
     return f"{root.rstrip('/')}/.{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, most: int = 1000) -> Iterator[None]:
+    """Let partitioned writes keep a file open per partition value instead of sorting each task's rows by it.
+
+    A gzip file is read by one task, which would otherwise sort a whole month.  Only a task that meets
+    more than ``most`` values sorts the rest.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stage_periods(rows: DataFrame, folder: str, columns: list[str], periods: list[tuple], compression: str = "snappy") -> dict[tuple, StagedPeriod]:
     """Write ``rows`` under ``folder`` in one job and report on each of ``periods``.
 

@@ -78,16 +78,11 @@ def _is_null_marker(v: Column) -> Column:
 def parse_timestamp_text(v: Column) -> Column:
     """Zone-less timestamp from ``yyyy-MM-dd HH:mm:ss`` text; null otherwise.
 
-    After the layout check the fields sit at fixed positions and are read
-    with ``substring``; ``try_make_timestamp_ntz`` applies no session time
+    The cast alone would take other layouts too.  It applies no session time
     zone (02:30 on a daylight-saving night stays 02:30) and gives null for an
     impossible date such as February 30.
     """
-    def part(pos: int, length: int) -> Column:
-        return F.substring(v, pos, length).cast("int")
-
-    made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
-    return F.when(v.rlike(TIMESTAMP_PATTERN), made)
+    return F.when(v.rlike(TIMESTAMP_PATTERN), F.substring(v, 1, 19).try_cast("timestamp_ntz"))
 
 
 def valid_timestamp_text(v: Column) -> Column:
