@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from triplake.functions.columns import period_from_source_file
 from triplake.schemas import ServiceSpec
-from triplake.sinks.staged import discard, hidden_folder, publish_files
+from triplake.sinks.staged import discard, hidden_folder, publish_files, unsorted_writes
 from triplake.sources.csv import as_paths, read_trip_csv
 
 #: Spark skips files that are much older than the newest one unless told otherwise.
@@ -58,7 +58,8 @@ def start_file_ingest(
             rows = read_trip_csv(batch.sparkSession, as_paths(files), spec)
             staging = hidden_folder(lake_root, "staged")
             try:
-                rows.select(*spec.column_names, year.alias("year"), month.alias("month"), landed).write.partitionBy("year", "month", "landed").parquet(staging)
+                with unsorted_writes(batch.sparkSession):
+                    rows.select(*spec.column_names, year.alias("year"), month.alias("month"), landed).write.partitionBy("year", "month", "landed").parquet(staging)
                 publish_files(spark, staging, ["year", "month"], lake_root)
             finally:
                 discard(spark, staging)
