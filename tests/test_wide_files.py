@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from triplake.plans.inference import types_by_file
 from triplake.schemas import YELLOW
+from triplake.sinks.staged import stage_periods
 from triplake.sources.csv import read_csv_text, read_trip_csv
 
 #: Bytes of a method from which on the JVM only interprets it.
@@ -41,3 +43,19 @@ def test_type_inference_is_compiled(spark, trips):
         assert 0 < longest_method(types_by_file(read_csv_text(spark, trips))) < TOO_LONG
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_periods_are_staged_without_a_sort(spark, tmp_root, monkeypatch):
+    rows = spark.range(0, 1000, 1, 1).select("id", (F.col("id") % 2 + 1).cast("int").alias("month"), F.lit(None).cast("string").alias("_malformed"))
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def watched(writer, *args, **kwargs):
+        seen.append(int(spark.conf.get(setting)))
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    before = spark.conf.get(setting)
+    found = stage_periods(rows, os.path.join(tmp_root, "unsorted"), ["month"], [(1,), (2,)])
+    assert seen == [1000] and spark.conf.get(setting) == before
+    assert [r.id for r in spark.read.parquet(found[(1,)].folder).collect()] == list(range(0, 1000, 2))
+    assert found[(2,)].rows == 500

@@ -60,7 +60,8 @@ def stage_periods(rows: DataFrame, folder: str, columns: list[str], periods: lis
     ``columns`` hold the period, and ``_malformed`` names the first column whose value does not fit, or is null.
     """
     split = [*columns, "_malformed"]
-    rows.write.partitionBy(*split).option("compression", compression).parquet(folder)
+    with unsorted_writes(rows.sparkSession):
+        rows.write.partitionBy(*split).option("compression", compression).parquet(folder)
     found = {}
     for period in periods:
         place = "/".join(f"{name}={value}" for name, value in zip(columns, period))
